@@ -18,7 +18,7 @@ def is_period(col: Column | str) -> Column:
 def month_date(col: Column | str) -> Column:
     """First day of a ``YYYYMM`` month; NULL unless six digits with month 01-12."""
     c = _c(col)
-    return F.when(is_period(c), F.try_to_date(F.concat(c, F.lit("01")), F.lit("yyyyMMdd")))
+    return F.when(is_period(c), F.try_to_date(F.concat(c, F.lit("01")), "yyyyMMdd"))
 
 
 def month_index(col: Column | str) -> Column:
