@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.keys import chapter_number
 from tradelens.functions.names import title_case
 
 # Fallback labels of the dashboard, as shown to users.
@@ -76,7 +75,7 @@ def sector_by_chapter(sectors: DataFrame) -> DataFrame:
     lo = F.greatest(F.col("lo"), F.lit(0))
     hi = F.least(F.col("hi"), F.lit(99))
     return (sectors.where(lo <= hi)
-            .select(F.explode(F.sequence(lo, hi)).cast("int").alias("n"), F.col("name").alias("sector"))
+            .select(F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("n"), F.col("name").alias("sector"))
             .groupBy("n").agg(F.min("sector").alias("sector")))
 
 
@@ -104,12 +103,8 @@ def classify_product(df: DataFrame, chapters: DataFrame, sectors: DataFrame,
                      tariff_col: str = "tariff_code") -> DataFrame:
     """Add ``chapter``, ``chapter_name`` and ``sector`` from the tariff code."""
     with_ch = df.withColumn("chapter", F.substring(F.col(tariff_col), 1, 2))
-    dim = product_dimension(with_ch, chapters, sectors)
-    return with_ch.join(dim, with_ch["chapter"].eqNullSafe(dim["chapter"]), "left").drop(dim["chapter"])
-
-
-def chapter_name_col(chapters: DataFrame) -> DataFrame:
-    return chapters.select(F.col("chapter").cast("int").alias("n"), F.col("name").alias("chapter_name"))
+    dim = product_dimension(with_ch, chapters, sectors).withColumnRenamed("chapter", "__chapter")
+    return with_ch.join(dim, F.col("chapter").eqNullSafe(F.col("__chapter")), "left").drop("__chapter")
 
 
 # --- origin: curated country, region, map name, group ---------------------------------------
@@ -167,9 +162,9 @@ def classify_origin(df: DataFrame, countries: DataFrame, code_labels: DataFrame,
     """Add origin, iso3, region, map_name and origin_group for the trimmed ``col``."""
     with_code = df.withColumn("__origin_key", F.trim(F.col(col)))
     dim = origin_dimension(with_code.select(F.col("__origin_key")), countries, code_labels, blocs,
-                           col="__origin_key")
-    return (with_code.join(dim, with_code["__origin_key"].eqNullSafe(dim["__origin_key"]), "left")
-            .drop(dim["__origin_key"]).drop("__origin_key"))
+                           col="__origin_key").withColumnRenamed("__origin_key", "__origin_dim")
+    return (with_code.join(dim, F.col("__origin_key").eqNullSafe(F.col("__origin_dim")), "left")
+            .drop("__origin_dim", "__origin_key"))
 
 
 # --- transport: mode and group ----------------------------------------------------------------
@@ -190,10 +185,7 @@ def transport_dimension(codes_seen: DataFrame, modes: DataFrame, col: str = "tra
 def classify_transport(df: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:
     """Add transport and transport_group for the trimmed ``col``."""
     with_code = df.withColumn("__transport_key", F.trim(F.col(col)))
-    dim = transport_dimension(with_code.select("__transport_key"), modes, col="__transport_key")
-    return (with_code.join(dim, with_code["__transport_key"].eqNullSafe(dim["__transport_key"]), "left")
-            .drop(dim["__transport_key"]).drop("__transport_key"))
-
-
-def chapter_number_col(col: str = "tariff_code") -> Column:
-    return chapter_number(col)
+    dim = transport_dimension(with_code.select("__transport_key"), modes, col="__transport_key") \
+        .withColumnRenamed("__transport_key", "__transport_dim")
+    return (with_code.join(dim, F.col("__transport_key").eqNullSafe(F.col("__transport_dim")), "left")
+            .drop("__transport_dim", "__transport_key"))
