@@ -337,10 +337,11 @@ FROM x GROUP BY period HAVING count(*) FILTER (WHERE NOT excluded) > 0
 """
 
 MOVING_AVERAGE_12_SQL = DASHBOARD_ITEMS_SQL + """
-, m AS (SELECT period, sum(fob) AS fob FROM x WHERE NOT excluded GROUP BY period)
-SELECT period, CAST(round(fob, 2) AS DOUBLE) AS fob,
-       round(CAST(avg(fob) OVER (ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS DOUBLE), 2) AS ma12
-FROM m
+, m AS (SELECT period, sum(fob) AS fob FROM x WHERE NOT excluded GROUP BY period),
+w AS (SELECT period, fob,
+             CAST(sum(fob) OVER (ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) * 100 AS HUGEINT) AS c,
+             count(*) OVER (ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS n FROM m)
+SELECT period, CAST(round(fob, 2) AS DOUBLE) AS fob, CAST((c * 2 + n) // (2 * n) AS DOUBLE) / 100 AS ma12 FROM w
 """
 
 TOP_SECTORS_SHARE_SQL = DASHBOARD_ITEMS_SQL + """
