@@ -7,9 +7,15 @@ tax line, so every value measure first collapses to one row per item.
 The collapse is the one large shuffle of most reports. It groups on the item
 key only, after projecting the columns the report needs, and takes the
 smallest non-NULL value of each attribute (``min`` ignores NULLs and, unlike
-``any_value``, is deterministic). The partial aggregate runs map-side, so each
-shuffle block already holds one row per item and task. Hot importers or
-tariff codes do not skew this shuffle: the key includes the declaration.
+``any_value``, is deterministic). Hot importers or tariff codes do not skew
+this shuffle: the key includes the declaration.
+
+``min`` over strings cannot use a hash aggregate, so a direct group-by would
+sort every raw line before its map-side partial aggregate. When only
+attributes are needed (no line counts or tax sums), the projected lines are
+first deduplicated with a hash aggregate -- the tax lines of an item repeat
+the same attributes, so this drops most rows map-side -- and the string
+minimum then runs on about one row per item.
 """
 
 from __future__ import annotations
@@ -43,6 +49,8 @@ def collapse_items(lines: DataFrame, key: Sequence[str] = ITEM_KEY,
         aggs.append(expr.alias(name))
     if not aggs:
         return lines.select(*key).distinct()
+    if not with_tax and not extra:
+        return lines.select(*key, *attrs).distinct().groupBy(*key).agg(*aggs)
     return lines.groupBy(*key).agg(*aggs)
 
 
@@ -67,13 +75,16 @@ def dashboard_items(lines: DataFrame, since: str = DASHBOARD_START,
     tariff prefix whose declared values are implausible (electricity); a NULL
     tariff counts as included. ``month_idx`` numbers the month for windows.
     """
-    items = (lines
-             .where(F.col("period") >= F.lit(since))
+    projected = (lines.where(F.col("period") >= F.lit(since))
+                 .select(*OFFICE_ITEM_KEY, "period", "tariff_code", F.trim("origin_code").alias("origin_code"),
+                         F.trim("transport_code").alias("transport_code"), "item_fob")
+                 .distinct())
+    items = (projected
              .groupBy(*OFFICE_ITEM_KEY)
              .agg(F.min("period").alias("period"),
                   F.min("tariff_code").alias("tariff_code"),
-                  F.min(F.trim("origin_code")).alias("origin_code"),
-                  F.min(F.trim("transport_code")).alias("transport_code"),
+                  F.min("origin_code").alias("origin_code"),
+                  F.min("transport_code").alias("transport_code"),
                   F.min("item_fob").alias("item_fob")))
     return (items
             .where(F.col("item_fob").isNotNull() & is_period("period"))

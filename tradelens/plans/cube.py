@@ -6,7 +6,8 @@ Build, in Spark terms:
    the only shuffle over raw lines; map-side partial aggregation runs first.
 2. Aggregate items to a code-grain summary keyed by (period, chapter,
    excluded flag, origin code, transport code). At full scale this is a few
-   hundred thousand rows, so everything after it is cheap.
+   hundred thousand rows, so everything after it is cheap. It is written
+   once as a table in the shared checkpoint folder and read back.
 3. Resolve chapter, origin and transport dimensions on the distinct codes of
    the summary and join them back (small-to-small joins).
 4. Mask measures: included FOB and items, the trailing windows anchored on
@@ -28,6 +29,7 @@ from tradelens.functions.keys import chapter, month_date, year_of
 from tradelens.functions.money import to_double
 from tradelens.operators.dimensions import origin_dimension, product_dimension, transport_dimension
 from tradelens.operators.items import DASHBOARD_START, EXCLUDED_PREFIX, dashboard_items
+from tradelens.session import work_path
 from tradelens.sources.tables import read_table, tax_lines
 
 BASE_YEAR = 2019
@@ -64,6 +66,14 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     summary = (items.groupBy("period", "month_idx", chapter("tariff_code").alias("chapter"), "excluded",
                              "origin_code", "transport_code")
                .agg(F.sum("fob").alias("fob"), F.count(F.lit(1)).alias("items")))
+    # The summary feeds the dimensions, the latest-month subquery and the
+    # measures. Writing it once as a table in the shared checkpoint folder
+    # computes it a single time (an eager RDD checkpoint would compute it
+    # twice) and cuts the lineage back to the raw lines.
+    spark = lines.sparkSession
+    path = work_path(spark, "cube-summary")
+    summary.write.parquet(path)
+    summary = spark.read.parquet(path)
     product = product_dimension(summary, refs.chapters, refs.sectors, col="chapter") \
         .withColumnRenamed("chapter", "__chapter")
     origin = origin_dimension(summary, refs.countries, refs.code_labels, refs.blocs, col="origin_code") \
