@@ -61,3 +61,18 @@ def test_iqr_small_example(spark):
     df2 = rows(spark, [("202301", f"D{i}", 1, "010", v) for i, v in enumerate([1.0, 2.0, 4.0, 10.0, 100.0])])
     out = iqr_outliers(df2, "8504", 1.5, 20).collect()
     assert [r["item_fob"] for r in out] == [100.0]
+
+
+def test_exact_quantiles_match_percentile(spark):
+    import random
+
+    from tradelens.operators.quantiles import exact_quantiles
+    rnd = random.Random(7)
+    data = [(float(rnd.choice([rnd.randint(1, 50), rnd.random() * 1e6])),) for _ in range(5000)] + [(None,)]
+    df = spark.createDataFrame(data, "v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    expected = df.select(F.percentile("v", probs)).first()[0]
+    for accuracy in (100, 1_000_000):
+        got = exact_quantiles(df, "v", probs, accuracy=accuracy)
+        assert got == pytest.approx(expected, rel=1e-12)
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5]) == [None]

@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.filters import tariff_prefix
 from tradelens.operators.items import collapse_items
+from tradelens.operators.quantiles import exact_quantiles
 from tradelens.operators.rankings import top_n
 from tradelens.schema import DECLARATION_ITEM_KEY
+from tradelens.session import work_path
 from tradelens.sources.tables import tax_lines
 
 
 def iqr_outliers(lines: DataFrame, prefix: str, k: float = 1.5, n: int = 20,
-                 measure: str = "item_fob") -> DataFrame:
+                 measure: str = "item_fob", materialize: bool = True) -> DataFrame:
     """Items of a prefix whose value lies strictly outside [Q1 - k*IQR, Q3 + k*IQR].
 
     Quartiles are exact and linearly interpolated (position p*(N-1)), pooled
-    over the whole prefix. ``percentile`` keeps one count per distinct value,
-    which one prefix's items fit; the quartiles come back as one scalar
-    subquery and are compared as literals, with no join. Returns the ``n``
-    largest outliers.
+    over the whole prefix, found by rank selection
+    (:func:`tradelens.operators.quantiles.exact_quantiles`) so no task holds
+    all of the prefix's values. The prefix's items are written once to the
+    shared checkpoint folder, since the quartile passes and the final filter
+    all read them. Returns the ``n`` largest outliers.
     """
+    spark = lines.sparkSession
     kept = lines.where(tariff_prefix(prefix) & F.col(measure).isNotNull())
     items = collapse_items(kept, DECLARATION_ITEM_KEY, ["tariff_code", measure])
-    quartiles = items.select(F.percentile(measure, [0.25, 0.75])).scalar()
-    q1, q3 = quartiles[0], quartiles[1]
+    if materialize:
+        path = work_path(spark, "prefix-items")
+        items.write.parquet(path)
+        items = spark.read.parquet(path)
+    q1, q3 = exact_quantiles(items, measure, [0.25, 0.75])
+    if q1 is None:
+        return items.limit(0).select("declaration_id", "item_no", "tariff_code", measure)
     iqr = q3 - q1
-    outside = (F.col(measure) > q3 + F.lit(k) * iqr) | (F.col(measure) < q1 - F.lit(k) * iqr)
+    outside = (F.col(measure) > F.lit(q3 + k * iqr)) | (F.col(measure) < F.lit(q1 - k * iqr))
     best = top_n(items.where(outside), measure, n, ["declaration_id", "item_no"])
     return best.orderBy("rank").select("declaration_id", "item_no", "tariff_code", measure)
 
