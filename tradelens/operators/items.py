@@ -54,12 +54,6 @@ def collapse_items(lines: DataFrame, key: Sequence[str] = ITEM_KEY,
     return lines.groupBy(*key).agg(*aggs)
 
 
-def item_values(lines: DataFrame, key: Sequence[str] = ITEM_KEY,
-                cols: Iterable[str] = ()) -> DataFrame:
-    """Items with their value (``item_fob``) and the requested attributes."""
-    return collapse_items(lines, key, ["item_fob", *cols])
-
-
 # Dashboard items: the grain of the trade cube.
 DASHBOARD_START = "201901"
 EXCLUDED_PREFIX = "2716"
@@ -93,18 +87,3 @@ def dashboard_items(lines: DataFrame, since: str = DASHBOARD_START,
                 "month_idx": month_index("period"),
                 "fob": as_money("item_fob"),
             }))
-
-
-def with_windows(items: DataFrame, months: int = 12) -> DataFrame:
-    """Flag items in the trailing window and the one before it.
-
-    The windows are anchored on the latest item month ``L`` (excluded items
-    included), not on the clock: last = ``[L-11, L]``, prior = ``[L-23, L-12]``.
-    ``L`` is a scalar subquery, evaluated once and inlined as a literal.
-    """
-    latest = items.select(F.max("month_idx")).scalar()
-    idx = F.col("month_idx")
-    return items.withColumns({
-        "in_last": idx.between(latest - (months - 1), latest),
-        "in_prior": idx.between(latest - (2 * months - 1), latest - months),
-    })

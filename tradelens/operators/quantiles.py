@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 1_000_000
+DEFAULT_ACCURACY = 100_000
 
 
 def _interpolate(values: dict[int, float], n: int, p: float) -> float:
