@@ -76,3 +76,13 @@ def test_exact_quantiles_match_percentile(spark):
         got = exact_quantiles(df, "v", probs, accuracy=accuracy)
         assert got == pytest.approx(expected, rel=1e-12)
     assert exact_quantiles(df.where("v < 0"), "v", [0.5]) == [None]
+
+
+def test_money_sum_is_exact_and_rounds_fractions_of_a_cent(spark):
+    from decimal import Decimal
+
+    # Made-up amounts: whole cents, a half cent, a third of a cent, a huge value and NULL.
+    df = spark.createDataFrame([(0.1,), (0.2,), (0.29,), (0.005,), (1 / 3,), (2e11,), (None,)], "v double")
+    total = df.agg(money_sum("v").alias("s")).first()["s"]
+    assert total == Decimal("200000000000.93")
+    assert df.where("v IS NULL").agg(money_sum("v")).first()[0] is None

@@ -20,9 +20,28 @@ def as_money(col: Column | str) -> Column:
     return c.cast(MONEY)
 
 
+# Amounts below this size that are whole cents are summed as integer cents.
+CENTS_LIMIT = 1e11
+
+
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of an amount column; NULL when no value contributes."""
-    return F.sum(as_money(col))
+    """Exact sum of an amount column, as DECIMAL; NULL when no value contributes.
+
+    Each value counts as its amount rounded half up to cents, as a DECIMAL(20,2)
+    cast would give. Values that already are whole cents (nearly all) are
+    summed as 64-bit integer cents, which keeps the hash aggregate's fixed-size
+    buffer and is several times faster than a DECIMAL sum; anything else
+    (fractions of a cent, extreme magnitudes) goes through a DECIMAL sum. Under
+    ANSI mode an integer overflow raises an error instead of returning a
+    wrong total.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    cents = c * 100
+    whole = F.rint(cents)
+    simple = (F.abs(cents - whole) <= 1e-6) & (F.abs(c) < CENTS_LIMIT)
+    fast = F.sum(F.when(simple, whole.cast("long"))).cast(DecimalType(38, 0)) / F.lit(100)
+    slow = F.sum(F.when(~simple, c.cast(MONEY)))
+    return F.when(F.count(c) > 0, F.coalesce(fast, F.lit(0)) + F.coalesce(slow, F.lit(0)))
 
 
 def to_double(col: Column | str, scale: int = 2) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.keys import chapter, month_date, year_of
-from tradelens.functions.money import to_double
+from tradelens.functions.money import money_sum, to_double
 from tradelens.operators.dimensions import origin_dimension, product_dimension, transport_dimension
 from tradelens.operators.items import DASHBOARD_START, EXCLUDED_PREFIX, dashboard_items
 from tradelens.session import work_path
@@ -65,7 +65,7 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     items = dashboard_items(lines, since, excluded_prefix)
     summary = (items.groupBy("period", "month_idx", chapter("tariff_code").alias("chapter"), "excluded",
                              "origin_code", "transport_code")
-               .agg(F.sum("fob").alias("fob"), F.count(F.lit(1)).alias("items")))
+               .agg(money_sum("item_fob").alias("fob"), F.count(F.lit(1)).alias("items")))
     # The summary feeds the dimensions, the latest-month subquery and the
     # measures. Writing it once as a table in the shared checkpoint folder
     # computes it a single time (an eager RDD checkpoint would compute it
