@@ -86,3 +86,15 @@ def test_money_sum_is_exact_and_rounds_fractions_of_a_cent(spark):
     total = df.agg(money_sum("v").alias("s")).first()["s"]
     assert total == Decimal("200000000000.93")
     assert df.where("v IS NULL").agg(money_sum("v")).first()[0] is None
+
+
+def test_cube_series_generalizes_origin_selection(spark, sf0001):
+    from tradelens.plans.cube import dashboard_summary
+    from tradelens.plans.dashboard import cube_series, origin_series_selection
+
+    summary = dashboard_summary(spark, sf0001)
+    generic = sorted(tuple(r) for r in cube_series(summary, "origin_group", ["China"]).collect())
+    named = sorted(tuple(r)[:3] for r in origin_series_selection(spark, sf0001).collect())
+    assert generic == named
+    two = cube_series(summary, "origin_group", ["China", "Brazil"], "items").collect()
+    assert all(r["selection"] in ("China", "Brazil", "all") for r in two) and two

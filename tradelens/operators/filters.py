@@ -125,3 +125,17 @@ def selection_predicate(importer: str | None = None, tariff: str | None = None,
 def apply_filters(df: DataFrame, **selection) -> DataFrame:
     """Rows matching every given selection (see :func:`selection_predicate`)."""
     return df.where(selection_predicate(**selection))
+
+
+def filter_members(df: DataFrame, col: str, members: Sequence[str], exclude: bool = False) -> DataFrame:
+    """Keep, or with ``exclude`` drop, the given members of ``col``.
+
+    Excluding is NULL-safe: a NULL member is kept unless NULL is listed.
+    """
+    listed = [m for m in members if m is not None]
+    hit = F.col(col).isin(listed) if listed else F.lit(False)
+    if any(m is None for m in members):
+        hit = hit | F.col(col).isNull()
+    if exclude:
+        return df.where(~F.coalesce(hit, F.lit(False)))
+    return df.where(F.coalesce(hit, F.lit(False)))

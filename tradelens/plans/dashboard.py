@@ -105,6 +105,20 @@ def electricity_vs_fuels(spark: SparkSession, tables_dir: str) -> DataFrame:
                       to_double(over).alias("electricity_over_fuels"))
 
 
+def cube_series(summary: DataFrame, by: str, members: Sequence[str], measure: str = "fob") -> DataFrame:
+    """Monthly included FOB (or items) for the selected members of one dimension.
+
+    ``selection`` names the member when exactly one contributes to the month,
+    'all' otherwise.
+    """
+    s = summary.where(included() & F.col(by).isin(list(members)))
+    agg = s.groupBy("period").agg(F.sum(measure).alias("value"), F.count_distinct(by).alias("n"),
+                                  F.min(by).alias("m"))
+    value = F.col("value").cast("long") if measure == "items" else to_double("value")
+    return agg.select("period", F.when(F.col("n") == 1, F.col("m")).otherwise(F.lit("all")).alias("selection"),
+                      value.alias(measure))
+
+
 def origin_series_selection(spark: SparkSession, tables_dir: str, groups: Sequence[str] = ("China",)) -> DataFrame:
     """Monthly FOB and items of the selected origin groups, labelled by the member when only one contributes."""
     s = dashboard_summary(spark, tables_dir).where(included() & F.col("origin_group").isin(list(groups)))

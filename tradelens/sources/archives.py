@@ -37,3 +37,71 @@ def member_selection(entries: DataFrame) -> DataFrame:
               .otherwise(F.lit("no_report")))
     return per.select("archive_name", "period", status.alias("status"),
                       F.when(status == "report", F.col("report")).alias("member"))
+
+
+LINES_SCHEMA = "source_file string, line_no long, line string, landed_at timestamp"
+BATCH_LINES = 50_000
+
+
+def _pick_member(names: list[str], period: str) -> str | None:
+    """The first member (by name) that qualifies as the archive's import report."""
+    chosen = None
+    for name in names:
+        base = name.rsplit("/", 1)[-1].lower()
+        digits = "".join(ch for ch in base if ch.isdigit())
+        if (base.startswith("impo") and "agregado" not in base and base.endswith((".lst", ".txt"))
+                and digits == period and (chosen is None or name < chosen)):
+            chosen = name
+    return chosen
+
+
+def _read_archives(batches, encoding: str):
+    import datetime as dt
+    import io
+    import os
+    import re
+    import zipfile
+
+    import pandas as pd
+
+    for frame in batches:
+        for path in frame["path"]:
+            period = "".join(re.findall(r"[0-9]", os.path.basename(path)))
+            try:
+                archive = zipfile.ZipFile(path)
+            except (OSError, zipfile.BadZipFile):
+                continue
+            with archive:
+                member = _pick_member(archive.namelist(), period)
+                if member is None:
+                    continue
+                landed = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc).replace(tzinfo=None)
+                source = f"{path}!{member}"
+                with archive.open(member) as raw:
+                    text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n")
+                    lines, start = [], 1
+                    for number, line in enumerate(text, 1):
+                        lines.append(line[:-1] if line.endswith("\n") else line)
+                        if len(lines) >= BATCH_LINES:
+                            yield pd.DataFrame({"source_file": source, "line_no": range(start, number + 1),
+                                                "line": lines, "landed_at": landed})
+                            lines, start = [], number + 1
+                    if lines:
+                        yield pd.DataFrame({"source_file": source, "line_no": range(start, start + len(lines)),
+                                            "line": lines, "landed_at": landed})
+
+
+def read_archive_reports(paths: DataFrame, encoding: str = "latin-1") -> DataFrame:
+    """Landed report lines straight from monthly ZIP archives.
+
+    ``paths`` has one ``path`` column of archives named ``YYYYMM.zip`` on
+    storage every executor can open as a file. Archives are not splittable, so
+    each archive is one task (the path list is repartitioned to one path per
+    partition); inside it, the chosen member is streamed and emitted in
+    batches of at most 50,000 lines, so a multi-gigabyte report never sits in
+    memory whole. Unreadable archives and archives without a report yield no
+    lines. Repartition the result before heavy work.
+    """
+    n = max(1, paths.count())
+    spread = paths.select("path").repartition(n, "path")
+    return spread.mapInPandas(lambda it: _read_archives(it, encoding), LINES_SCHEMA)

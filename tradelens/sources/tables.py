@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, REPORT_LINES_SCHEMA
 
@@ -40,16 +41,15 @@ def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_months(spark: SparkSession, folder: str) -> DataFrame:
     """Read only monthly tables named ``impo_YYYYMM.parquet`` under ``folder``.
 
-    Columns are aligned by name and the period comes from the file name, as
-    monthly tables do not carry it.
+    A monthly table may be one file or a folder of part files with that name.
+    Columns are aligned by name (the declared schema) and the period comes
+    from the name, as monthly tables do not carry it. The name test is on a
+    file-constant metadata column, so other files are pruned at listing.
     """
-    monthly = HISTORY_SCHEMA[1:]
-    df = (spark.read.schema(monthly)
-          .option("pathGlobFilter", "impo_[0-9][0-9][0-9][0-9][0-9][0-9].parquet")
-          .option("recursiveFileLookup", "true")
-          .parquet(folder))
-    period = F.regexp_extract(F.col("_metadata.file_name"), r"impo_(\d{6})\.parquet$", 1)
-    return df.withColumn("period", period).select(*HISTORY_COLUMNS)
+    monthly = T.StructType(HISTORY_SCHEMA.fields[1:])
+    df = spark.read.schema(monthly).option("recursiveFileLookup", "true").parquet(folder)
+    period = F.regexp_extract(F.col("_metadata.file_path"), r"/impo_([0-9]{6})\.parquet(/[^/]+)?$", 1)
+    return df.withColumn("period", period).where(F.col("period") != "").select(*HISTORY_COLUMNS)
 
 
 def schema_rows(df: DataFrame) -> list[tuple[int, str, str]]:
