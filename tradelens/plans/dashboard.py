@@ -165,6 +165,20 @@ def top_origins_share(spark: SparkSession, tables_dir: str, n: int = 12) -> Data
         "rank", "origin", to_double("fob").alias("fob_last12"), "share")
 
 
+def transport_share_last12(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transport group's last-12 imports and share of the total, largest first."""
+    shares = _last12_share(spark, tables_dir, ["transport_group"])
+    # One row per transport group: a handful of rows, ranked in one window.
+    rank = F.row_number().over(Window.orderBy(F.col("fob").desc(), "transport_group")).cast("int")
+    return shares.select(rank.alias("rank"), "transport_group", to_double("fob").alias("fob_last12"), "share")
+
+
+def sector_series_selection(spark: SparkSession, tables_dir: str,
+                            sectors: Sequence[str] = ("Química",)) -> DataFrame:
+    """Monthly FOB of the selected sectors, labelled by the sector when only one contributes."""
+    return cube_series(dashboard_summary(spark, tables_dir), "sector", sectors)
+
+
 def map_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-12 share per mappable country; unmapped FOB stays in the denominator."""
     shares = _last12_share(spark, tables_dir, ["map_name"])
@@ -441,3 +455,16 @@ SELECT CAST(row_number() OVER (ORDER BY fob DESC, sector) AS INTEGER) AS rank, s
        CAST(round(fob, 2) AS DOUBLE) AS fob_last12, CAST(fob AS DOUBLE) / CAST(sum(fob) OVER () AS DOUBLE) AS share
 FROM a
 """
+
+TRANSPORT_SHARE_LAST12_SQL = DASHBOARD_ITEMS_SQL + """
+, a AS (SELECT transport_group, sum(fob) AS fob FROM x WHERE NOT excluded AND in_last GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY fob DESC, transport_group) AS INTEGER) AS rank, transport_group,
+       CAST(round(fob, 2) AS DOUBLE) AS fob_last12, CAST(fob AS DOUBLE) / CAST(sum(fob) OVER () AS DOUBLE) AS share
+FROM a
+"""
+
+SECTOR_SERIES_SELECTION_SQL = DASHBOARD_ITEMS_SQL + """
+SELECT period, CASE WHEN count(DISTINCT sector) = 1 THEN min(sector) ELSE 'all' END AS selection,
+       CAST(round(sum(fob), 2) AS DOUBLE) AS fob
+FROM x WHERE NOT excluded AND sector IN ('Química') GROUP BY period
+"""
