@@ -24,7 +24,7 @@ def month_date(col: Column | str) -> Column:
 def month_index(col: Column | str) -> Column:
     """Months since year 0 for a ``YYYYMM`` text; makes month offsets integer maths."""
     c = _c(col)
-    return (F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int") - 1)
+    return F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 5, 2).try_cast("int") - 1
 
 
 def index_to_period(col: Column) -> Column:
@@ -35,8 +35,8 @@ def index_to_period(col: Column) -> Column:
 
 
 def year_of(col: Column | str) -> Column:
-    """First four characters of a period as int."""
-    return F.substring(_c(col), 1, 4).cast("int")
+    """First four characters of a period as int (NULL when not a number)."""
+    return F.substring(_c(col), 1, 4).try_cast("int")
 
 
 def regime(col: Column | str = "declaration_id") -> Column:
