@@ -98,3 +98,17 @@ def test_cube_series_generalizes_origin_selection(spark, sf0001):
     assert generic == named
     two = cube_series(summary, "origin_group", ["China", "Brazil"], "items").collect()
     assert all(r["selection"] in ("China", "Brazil", "all") for r in two) and two
+
+
+def test_running_total_matches_python(spark):
+    from tradelens.operators.windows import running_total
+
+    data = [(f"m{i:03d}", float((i * 37) % 101)) for i in range(300)]
+    df = spark.createDataFrame(data, "k string, v double").repartition(7)
+    order = [F.col("v").desc(), F.col("k").asc()]
+    got = {r["k"]: r["running_total"] for r in running_total(df, "v", order).collect()}
+    acc, expected = 0.0, {}
+    for k, v in sorted(data, key=lambda t: (-t[1], t[0])):
+        acc += v
+        expected[k] = acc
+    assert got == pytest.approx(expected)
