@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+MAX_ACCURACY = 10_000_000
 
 
 def _interpolate(values: dict[int, float], n: int, p: float) -> float:
@@ -33,27 +34,32 @@ def _interpolate(values: dict[int, float], n: int, p: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
+                    accuracy: int | None = None) -> list[float | None]:
     """Exact interpolated quantiles of the non-NULL values of ``col``.
 
-    Two passes over ``df`` in the common case (count with brackets, then
-    selection); materialize ``df`` first when it is expensive to recompute.
+    Without ``accuracy``, it grows with the number of values (at least
+    ``DEFAULT_ACCURACY``), so the band brought back stays near 40,000 values
+    however large the input. Three passes over ``df`` in the common case
+    (count, brackets, selection); materialize ``df`` first when it is expensive
+    to recompute.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in probs]
+    if accuracy is None:
+        accuracy = int(min(MAX_ACCURACY, max(DEFAULT_ACCURACY, n // 10_000)))
     margin = 2.0 / accuracy
-    n, lows, highs = None, None, None
     while True:
         centers = [min(1.0, max(0.0, p)) for p in probs]
         lo_p = [max(0.0, c - margin) for c in centers]
         hi_p = [min(1.0, c + margin) for c in centers]
-        first = values.agg(F.count(F.lit(1)).alias("n"),
-                           F.percentile_approx("v", lo_p + hi_p, accuracy).alias("b")).first()
-        n = first["n"]
-        if n == 0:
-            return [None for _ in probs]
-        bounds = first["b"]
-        lows = [-math.inf if p == 0.0 else b for p, b in zip(lo_p, bounds[: len(probs)])]
-        highs = [math.inf if p == 1.0 else b for p, b in zip(hi_p, bounds[len(probs):])]
+        if margin >= 1.0:
+            lows, highs = [-math.inf] * len(probs), [math.inf] * len(probs)
+        else:
+            bounds = values.select(F.percentile_approx("v", lo_p + hi_p, accuracy).alias("b")).first()["b"]
+            lows = [-math.inf if p == 0.0 else b for p, b in zip(lo_p, bounds[: len(probs)])]
+            highs = [math.inf if p == 1.0 else b for p, b in zip(hi_p, bounds[len(probs):])]
         # Each probability needs the values at the floor and ceiling of its position.
         ranks, r_lows, r_highs = [], [], []
         for p, lo, hi in zip(probs, lows, highs):
