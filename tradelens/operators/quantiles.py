@@ -6,7 +6,7 @@ aggregation buffer. Here the exact value at a rank is found in two passes:
 1. ``percentile_approx`` brackets each target rank between two values whose
    ranks are guaranteed (rank error at most ``n / accuracy``) to lie below and
    above it;
-2. one pass counts the values under the lower bracket and collects the
+2. one more pass counts the values under the lower bracket and collects the
    values inside the brackets (about ``4 n / accuracy`` of them, grouped by
    value), from which the exact values at the needed ranks are read.
 
