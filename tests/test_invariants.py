@@ -112,3 +112,11 @@ def test_running_total_matches_python(spark):
         acc += v
         expected[k] = acc
     assert got == pytest.approx(expected)
+
+
+def test_free_sql_with_parameters(spark, sf0001):
+    from tradelens.plans.selections import free_sql
+
+    df = free_sql(spark, sf0001, "SELECT count(*) AS n FROM tax_lines WHERE period >= :since", {"since": "202401"})
+    expected = tax_lines(spark, sf0001).where(F.col("period") >= "202401").count()
+    assert df.first()["n"] == expected

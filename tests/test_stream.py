@@ -72,3 +72,21 @@ def test_monthly_totals_stream(spark, scratch):
     q.awaitTermination()
     out = monthly_totals(read_item_state(spark, items)).first()
     assert (out["period"], out["lines"], out["items"], out["fob"]) == ("202305", 8, 3, 30.0)
+
+
+def test_ingest_from_landed_text_files(spark, scratch):
+    history = os.path.join(scratch, "h")
+    build_history(rows(spark, BASE), history)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "a"))
+    t = dt.datetime(2024, 1, 1)
+    lines = report("a/impo_202306.lst", "202306", ["D60", "D61"], t)
+    with open(os.path.join(landing, "a", "impo_202306.lst"), "w", encoding="latin-1", newline="") as f:
+        f.write("\r\n".join(text for _, _, text, _ in lines) + "\r\n")
+    q = ingest_stream(report_line_stream(spark, landing, "text"), history, os.path.join(scratch, "ckpt"),
+                      os.path.join(scratch, "stage"), os.path.join(scratch, "rej"))
+    q.awaitTermination()
+    stored = read_history(spark, history)
+    new = stored.where("period = '202306'").collect()
+    assert len(new) == 4 and {r["declaration_id"] for r in new} == {"D60", "D61"}
+    assert stored.count() == len(BASE) + 4
