@@ -42,25 +42,27 @@ def code_table(codes: DataFrame, kind: str) -> DataFrame:
 
 
 def decode(df: DataFrame, col: str, codes: DataFrame, kind: str, out: str,
-           trim: bool = False) -> DataFrame:
+           trim: bool = False, raw_fallback: bool = False) -> DataFrame:
     """Add ``out``: the label of ``col`` in ``codes`` of ``kind``.
 
     Codes match exactly (or after trimming the fact's code with ``trim``); an
-    unknown code falls back to the code itself and NULL stays NULL.
+    unknown code falls back to the code itself -- as matched, or as stored
+    with ``raw_fallback`` -- and NULL stays NULL.
     """
     key = F.trim(F.col(col)) if trim else F.col(col)
     tmp_code, tmp_label = f"__code_{out}", f"__label_{out}"
     labels = code_table(codes, kind).select(F.col("code").alias(tmp_code),
                                             F.col("label").alias(tmp_label))
+    fallback = F.col(col) if raw_fallback else key
     return (df.join(labels, key == F.col(tmp_code), "left")
-            .withColumn(out, F.coalesce(F.col(tmp_label), key))
+            .withColumn(out, F.coalesce(F.col(tmp_label), fallback))
             .drop(tmp_code, tmp_label))
 
 
-def decode_all(df: DataFrame, codes: DataFrame, spec: Sequence[tuple[str, str, str, bool]]) -> DataFrame:
+def decode_all(df: DataFrame, codes: DataFrame, spec: Sequence[tuple], raw_fallback: bool = False) -> DataFrame:
     """Apply :func:`decode` for each ``(col, kind, out, trim)``."""
     for col, kind, out, trim in spec:
-        df = decode(df, col, codes, kind, out, trim)
+        df = decode(df, col, codes, kind, out, trim, raw_fallback)
     return df
 
 
