@@ -87,8 +87,12 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
            .join(curated, F.col("origin_code") == F.col("code"), "left")
            .join(transport, F.col("transport_code").eqNullSafe(F.col("__transport")), "left")
            .drop("__chapter", "__origin", "code", "__transport"))
-    latest = summary.select(F.max("month_idx")).scalar()
+    # The summary is already written, so its latest month is one cheap number.
+    latest = summary.agg(F.max("month_idx")).first()[0]
     idx = F.col("month_idx")
+    if latest is None:
+        return out.withColumns({"month": month_date("period"), "year": year_of("period"),
+                                "in_last": F.lit(False), "in_prior": F.lit(False)})
     return out.withColumns({
         "month": month_date("period"),
         "year": year_of("period"),

@@ -41,14 +41,14 @@ def share_of_total(df: DataFrame, value: str = "fob", partition: Sequence[str] =
                    name: str = "share") -> DataFrame:
     """Member value over the total of its partition, or over the grand total.
 
-    The grand total is a scalar subquery, so no window gathers every member
-    into one task.
+    The grand total is one number computed up front (a small job over the
+    aggregated members), so no window gathers every member into one task.
     """
     if partition:
         total = F.sum(F.col(value)).over(Window.partitionBy(*partition))
-    else:
-        total = df.select(F.sum(value)).scalar()
-    return df.withColumn(name, ratio(F.col(value), total))
+        return df.withColumn(name, ratio(F.col(value), total))
+    grand = df.agg(F.sum(value)).first()[0]
+    return df.withColumn(name, ratio(F.col(value), F.lit(grand).cast("double")))
 
 
 def trailing_growth(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -219,8 +219,8 @@ def annual_share(summary: DataFrame, by: str, hidden: Sequence[str] = ()) -> Dat
     """Each member's share of every year's included FOB, repeated for the latest year."""
     agg = summary.where(included()).groupBy("year", by).agg(F.sum("fob").alias("fob"))
     shares = share_of_total(agg, partition=["year"])
-    latest = agg.select(F.max("year")).scalar()
-    out = shares.withColumn("latest_share", F.when(F.col("year") == latest, F.col("share")))
+    latest = agg.agg(F.max("year")).first()[0]
+    out = shares.withColumn("latest_share", F.when(F.col("year") == F.lit(latest), F.col("share")))
     if hidden:
         out = out.where(~F.col(by).isin(list(hidden)))
     return out.select("year", by, to_double("fob").alias("fob"), "share", "latest_share")
@@ -246,10 +246,10 @@ def share_shift(summary: DataFrame, by: str = "origin", n: int = 14, base_year:
     s = summary.where(included())
     agg = s.groupBy(by).agg(_sum_where(F.col("in_last")).alias("last"),
                             _sum_where(F.col("year") == base_year).alias("base"))
-    totals = agg.select(F.sum("last"), F.sum("base"))
+    last_total, base_total = agg.agg(F.sum("last"), F.sum("base")).first()
     out = agg.select(by,
-                     ratio(F.col("last"), totals.select("sum(last)").scalar()).alias("share_last12"),
-                     ratio(F.col("base"), totals.select("sum(base)").scalar()).alias("share_base"))
+                     ratio(F.col("last"), F.lit(last_total).cast("double")).alias("share_last12"),
+                     ratio(F.col("base"), F.lit(base_total).cast("double")).alias("share_base"))
     change = (F.col("share_last12") - F.col("share_base")) * 100
     out = out.withColumn("change", change).where(F.col("change").isNotNull())
     out = out.withColumn("label", F.when(F.col("change") >= 0, F.lit("gained")).otherwise(F.lit("lost")))
