@@ -81,24 +81,30 @@ def sector_by_chapter(sectors: DataFrame) -> DataFrame:
             .groupBy("n").agg(F.min("sector").alias("sector")))
 
 
-def product_dimension(chapters_seen: DataFrame, chapters: DataFrame, sectors: DataFrame,
-                      col: str = "chapter") -> DataFrame:
-    """Chapter name and sector for each distinct chapter text in ``chapters_seen``.
+def with_product_labels(df: DataFrame, chapters: DataFrame, sectors: DataFrame,
+                        col: str = "chapter") -> DataFrame:
+    """Add ``chapter_name`` and ``sector`` for the chapter text in ``col``.
 
     Two digits: the listed name or 'Otros', and the sector holding the number or
-    'Otros'. Anything else (NULL included): 'Sin dato' and 'Otros'.
+    'Otros'. Anything else (NULL included): 'Sin dato' and 'Otros'. Joins the
+    small chapter and sector tables directly; every other column is kept.
     """
-    names = chapters.select(F.col("chapter").cast("int").alias("n"), F.col("name").alias("chapter_name")) \
-        .groupBy("n").agg(F.min("chapter_name").alias("chapter_name"))
-    seen = chapters_seen.select(col).distinct().withColumn(
-        "n", F.when(F.col(col).rlike(r"^[0-9]{2}$"), F.col(col).cast("int")))
-    out = (seen.join(names, "n", "left").join(sector_by_chapter(sectors), "n", "left"))
-    return out.select(
-        col,
-        F.when(F.col("n").isNull(), F.lit(NO_DATA))
-         .otherwise(F.coalesce("chapter_name", F.lit(OTHER))).alias("chapter_name"),
-        F.coalesce("sector", F.lit(OTHER)).alias("sector"),
-    )
+    names = chapters.select(F.col("chapter").cast("int").alias("__n"), F.col("name").alias("__name")) \
+        .groupBy("__n").agg(F.min("__name").alias("__name"))
+    ranges = sector_by_chapter(sectors).select(F.col("n").alias("__n"), F.col("sector").alias("__sector"))
+    keyed = df.withColumn("__n", F.when(F.col(col).rlike(r"^[0-9]{2}$"), F.col(col).cast("int")))
+    out = keyed.join(names, "__n", "left").join(ranges, "__n", "left")
+    return (out.withColumns({
+        "chapter_name": F.when(F.col("__n").isNull(), F.lit(NO_DATA)).otherwise(F.coalesce("__name", F.lit(OTHER))),
+        "sector": F.coalesce("__sector", F.lit(OTHER)),
+    }).drop("__n", "__name", "__sector"))
+
+
+def product_dimension(chapters_seen: DataFrame, chapters: DataFrame, sectors: DataFrame,
+                      col: str = "chapter") -> DataFrame:
+    """Chapter name and sector for each distinct chapter text in ``chapters_seen``."""
+    seen = chapters_seen.select(col).distinct()
+    return with_product_labels(seen, chapters, sectors, col).select(col, "chapter_name", "sector")
 
 
 def classify_product(df: DataFrame, chapters: DataFrame, sectors: DataFrame,
@@ -118,45 +124,58 @@ def starts_special(label: Column) -> Column:
     return cond
 
 
-def origin_dimension(codes_seen: DataFrame, countries: DataFrame, code_labels: DataFrame,
-                     blocs: DataFrame, col: str = "origin_code",
-                     partners: Sequence[str] = PARTNERS) -> DataFrame:
-    """Origin, ISO3, region, map name and origin group per distinct (trimmed) code.
+def with_origin_labels(df: DataFrame, countries: DataFrame, code_labels: DataFrame, blocs: DataFrame,
+                       col: str = "origin_code", partners: Sequence[str] = PARTNERS) -> DataFrame:
+    """Add origin, iso3, region, map_name, origin_group and country_name for the code in ``col``.
 
     Curated countries win. Otherwise the raw country label decides: a
     free-trade-zone or Tierra del Fuego label is one special area; anything
     else is the title-cased label ('Sin Dato' when unknown) in region 'Otros'.
-    Groups, in order: special area; a named partner; a bloc member; rest of world.
+    Groups, in order: special area; a named partner; a bloc member; rest of
+    world. ``country_name`` is the curated name, NULL when not curated. Joins
+    the small reference tables directly; every other column is kept.
     """
     curated = (countries.groupBy("code").agg(
-        F.min("name").alias("c_name"), F.min("iso3").alias("c_iso3"),
-        F.min("region").alias("c_region"), F.min("map_name").alias("c_map")))
+        F.min("name").alias("__c_name"), F.min("iso3").alias("__c_iso3"),
+        F.min("region").alias("__c_region"), F.min("map_name").alias("__c_map"))
+        .withColumnRenamed("code", "__c_code"))
     labels = code_table(code_labels, "country").select(
-        F.col("code").alias("l_code"), F.trim(F.col("label")).alias("l_label"))
-    members = blocs.select(F.col("iso3").alias("b_iso3")).distinct().withColumn("in_bloc", F.lit(True))
-    seen = codes_seen.select(col).distinct()
-    j = (seen.join(curated, seen[col] == curated["code"], "left")
-         .join(labels, seen[col] == labels["l_code"], "left"))
-    label = F.coalesce(F.col("l_label"), F.lit(NO_DATA))
-    known = F.col("code").isNotNull()
+        F.col("code").alias("__l_code"), F.trim(F.col("label")).alias("__l_label"))
+    members = blocs.select(F.col("iso3").alias("__b_iso3")).distinct().withColumn("__in_bloc", F.lit(True))
+    j = (df.join(curated, F.col(col) == F.col("__c_code"), "left")
+         .join(labels, F.col(col) == F.col("__l_code"), "left")
+         .join(members, F.col("__c_iso3") == F.col("__b_iso3"), "left"))
+    label = F.coalesce(F.col("__l_label"), F.lit(NO_DATA))
+    known = F.col("__c_code").isNotNull()
     special_label = starts_special(label)
-    origin = (F.when(known, F.col("c_name"))
-              .when(special_label, F.lit(SPECIAL_AREA_ORIGIN))
-              .otherwise(title_case(label)))
-    region = (F.when(known, F.col("c_region"))
+    region = (F.when(known, F.col("__c_region"))
               .when(special_label, F.lit(SPECIAL_AREAS))
               .otherwise(F.lit(OTHER)))
-    dim = j.select(col, origin.alias("origin"),
-                   F.when(known, F.col("c_iso3")).alias("iso3"),
-                   region.alias("region"),
-                   F.when(known, F.col("c_map")).alias("map_name"),
-                   F.when(known, F.col("c_name")).alias("country_name"))
-    dim = dim.join(members, dim["iso3"] == members["b_iso3"], "left")
-    group = (F.when(F.col("region") == SPECIAL_AREAS, F.lit(SPECIAL_AREAS))
-             .when(F.col("country_name").isin(list(partners)), F.col("country_name"))
-             .when(F.col("in_bloc"), F.lit(EU_GROUP))
+    group = (F.when(region == SPECIAL_AREAS, F.lit(SPECIAL_AREAS))
+             .when(F.col("__c_name").isin(list(partners)), F.col("__c_name"))
+             .when(F.col("__in_bloc"), F.lit(EU_GROUP))
              .otherwise(F.lit(REST_OF_WORLD)))
-    return dim.select(col, "origin", "iso3", "region", "map_name", group.alias("origin_group"))
+    out = j.withColumns({
+        "origin": (F.when(known, F.col("__c_name"))
+                   .when(special_label, F.lit(SPECIAL_AREA_ORIGIN))
+                   .otherwise(title_case(label))),
+        "iso3": F.col("__c_iso3"),
+        "region": region,
+        "map_name": F.col("__c_map"),
+        "origin_group": group,
+        "country_name": F.col("__c_name"),
+    })
+    return out.drop("__c_code", "__c_name", "__c_iso3", "__c_region", "__c_map", "__l_code", "__l_label",
+                    "__b_iso3", "__in_bloc")
+
+
+def origin_dimension(codes_seen: DataFrame, countries: DataFrame, code_labels: DataFrame,
+                     blocs: DataFrame, col: str = "origin_code",
+                     partners: Sequence[str] = PARTNERS) -> DataFrame:
+    """Origin, ISO3, region, map name and origin group per distinct (trimmed) code."""
+    seen = codes_seen.select(col).distinct()
+    return with_origin_labels(seen, countries, code_labels, blocs, col, partners).select(
+        col, "origin", "iso3", "region", "map_name", "origin_group")
 
 
 def classify_origin(df: DataFrame, countries: DataFrame, code_labels: DataFrame, blocs: DataFrame,
@@ -171,17 +190,23 @@ def classify_origin(df: DataFrame, countries: DataFrame, code_labels: DataFrame,
 
 # --- transport: mode and group ----------------------------------------------------------------
 
-def transport_dimension(codes_seen: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:
-    """Mode name and group per distinct (trimmed) transport code.
+def with_transport_labels(df: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:
+    """Add ``transport`` and ``transport_group`` for the code in ``col``.
 
     Blank, NULL or unknown codes are 'Sin informar' in the catch-all group.
     """
-    m = modes.groupBy("code").agg(F.min("name").alias("m_name"), F.min("mode_group").alias("m_group"))
+    m = (modes.groupBy("code").agg(F.min("name").alias("__m_name"), F.min("mode_group").alias("__m_group"))
+         .withColumnRenamed("code", "__m_code"))
+    j = df.join(m, F.col(col) == F.col("__m_code"), "left")
+    return (j.withColumns({"transport": F.coalesce("__m_name", F.lit(UNKNOWN_TRANSPORT)),
+                           "transport_group": F.coalesce("__m_group", F.lit(UNKNOWN_TRANSPORT_GROUP))})
+            .drop("__m_code", "__m_name", "__m_group"))
+
+
+def transport_dimension(codes_seen: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:
+    """Mode name and group per distinct (trimmed) transport code."""
     seen = codes_seen.select(col).distinct()
-    j = seen.join(m, seen[col] == m["code"], "left")
-    return j.select(col,
-                    F.coalesce("m_name", F.lit(UNKNOWN_TRANSPORT)).alias("transport"),
-                    F.coalesce("m_group", F.lit(UNKNOWN_TRANSPORT_GROUP)).alias("transport_group"))
+    return with_transport_labels(seen, modes, col).select(col, "transport", "transport_group")
 
 
 def classify_transport(df: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:

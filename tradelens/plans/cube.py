@@ -8,8 +8,8 @@ Build, in Spark terms:
    excluded flag, origin code, transport code). At full scale this is a few
    hundred thousand rows, so everything after it is cheap. It is written
    once as a table in the shared checkpoint folder and read back.
-3. Resolve chapter, origin and transport dimensions on the distinct codes of
-   the summary and join them back (small-to-small joins).
+3. Label the summary by joining the small chapter, sector, country, label,
+   bloc and transport tables directly (small-to-small joins).
 4. Mask measures: included FOB and items, the trailing windows anchored on
    the latest month, the base year, and the excluded electricity FOB.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.keys import chapter, month_date, year_of
 from tradelens.functions.money import money_sum, to_double
-from tradelens.operators.dimensions import origin_dimension, product_dimension, transport_dimension
+from tradelens.operators.dimensions import with_origin_labels, with_product_labels, with_transport_labels
 from tradelens.operators.items import DASHBOARD_START, EXCLUDED_PREFIX, dashboard_items
 from tradelens.session import work_path
 from tradelens.sources.tables import read_table, tax_lines
@@ -59,8 +59,9 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     """Dashboard items summed at code grain, with dimensions and window flags.
 
     Columns: period, month, year, month_idx, chapter, excluded, origin_code,
-    transport_code, fob (exact decimal sum), items, the product / origin / transport dimensions, ``country_name`` (the
-    curated name, NULL when not curated), ``in_last`` and ``in_prior``.
+    transport_code, fob (exact decimal sum), items, the product / origin /
+    transport dimensions, ``country_name`` (the curated name, NULL when not
+    curated), ``in_last`` and ``in_prior``.
     """
     items = dashboard_items(lines, since, excluded_prefix)
     summary = (items.groupBy("period", "month_idx", chapter("tariff_code").alias("chapter"), "excluded",
@@ -74,19 +75,10 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     path = work_path(spark, "cube-summary")
     summary.write.parquet(path)
     summary = spark.read.parquet(path)
-    product = product_dimension(summary, refs.chapters, refs.sectors, col="chapter") \
-        .withColumnRenamed("chapter", "__chapter")
-    origin = origin_dimension(summary, refs.countries, refs.code_labels, refs.blocs, col="origin_code") \
-        .withColumnRenamed("origin_code", "__origin")
-    curated = refs.countries.groupBy("code").agg(F.min("name").alias("country_name"))
-    transport = transport_dimension(summary, refs.transport_modes, col="transport_code") \
-        .withColumnRenamed("transport_code", "__transport")
-    out = (summary
-           .join(product, F.col("chapter").eqNullSafe(F.col("__chapter")), "left")
-           .join(origin, F.col("origin_code").eqNullSafe(F.col("__origin")), "left")
-           .join(curated, F.col("origin_code") == F.col("code"), "left")
-           .join(transport, F.col("transport_code").eqNullSafe(F.col("__transport")), "left")
-           .drop("__chapter", "__origin", "code", "__transport"))
+    # The summary is small: label it by joining the reference tables directly.
+    out = with_product_labels(summary, refs.chapters, refs.sectors, "chapter")
+    out = with_origin_labels(out, refs.countries, refs.code_labels, refs.blocs, "origin_code")
+    out = with_transport_labels(out, refs.transport_modes, "transport_code")
     # The summary is already written, so its latest month is one cheap number.
     latest = summary.agg(F.max("month_idx")).first()[0]
     idx = F.col("month_idx")
