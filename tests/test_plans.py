@@ -37,3 +37,17 @@ def test_flagship_reads_three_columns_without_python(spark, sf0001):
 def test_code_tables_are_broadcast(spark, sf0001):
     plan = plan_of(decode_codes(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_cube_reads_raw_lines_once(spark, sf0001):
+    from tradelens.plans.cube import trade_cube_build
+
+    plan = plan_of(trade_cube_build(spark, sf0001))
+    assert "tax_lines" not in plan and "cube-summary" in plan
+
+
+def test_share_shift_has_no_repeated_subqueries(spark, sf0001):
+    from tradelens.plans.dashboard import share_shift_winners_losers
+
+    plan = plan_of(share_shift_winners_losers(spark, sf0001))
+    assert "Subquery" not in plan and plan.count("FileScan") <= 8
