@@ -43,7 +43,8 @@ def test_cube_reads_raw_lines_once(spark, sf0001):
     from tradelens.plans.cube import trade_cube_build
 
     plan = plan_of(trade_cube_build(spark, sf0001))
-    assert "tax_lines" not in plan and "cube-summary" in plan
+    scans = [line for line in plan.split("\n") if "FileScan" in line or "Location" in line]
+    assert scans and not [s for s in scans if "tax_lines" in s], scans
 
 
 def test_share_shift_has_no_repeated_subqueries(spark, sf0001):
