@@ -120,3 +120,15 @@ def test_free_sql_with_parameters(spark, sf0001):
     df = free_sql(spark, sf0001, "SELECT count(*) AS n FROM tax_lines WHERE period >= :since", {"since": "202401"})
     expected = tax_lines(spark, sf0001).where(F.col("period") >= "202401").count()
     assert df.first()["n"] == expected
+
+
+def test_trailing_windows(spark):
+    from tradelens.operators.filters import from_january_years_back, trailing_window
+
+    spec = [(p, f"D{p}", 1, "010", 1.0) for p in ("202201", "202212", "202301", "202306", "202312", "202401")]
+    df = rows(spark, spec)
+    last = sorted(r["period"] for r in trailing_window(df, 12).select("period").collect())
+    prior = sorted(r["period"] for r in trailing_window(df, 12, offset=12).select("period").collect())
+    assert last == ["202301", "202306", "202312", "202401"] and prior == ["202212"]
+    assert sorted(r["period"] for r in from_january_years_back(df, 1).select("period").collect()) == \
+        ["202301", "202306", "202312", "202401"]

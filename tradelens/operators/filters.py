@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.keys import regime
+from tradelens.functions.keys import month_index, regime
 from tradelens.functions.names import is_company
 
 _PERIOD_ARG = re.compile(r"^[0-9]{4}(0[1-9]|1[0-2])$")
@@ -139,3 +139,21 @@ def filter_members(df: DataFrame, col: str, members: Sequence[str], exclude: boo
     if exclude:
         return df.where(~F.coalesce(hit, F.lit(False)))
     return df.where(F.coalesce(hit, F.lit(False)))
+
+
+def trailing_window(df: DataFrame, months: int = 12, offset: int = 0, col: str = "period") -> DataFrame:
+    """Rows of the ``months`` months ending ``offset`` months before the data's latest month.
+
+    Anchored on the latest month present, not on the clock: ``months=12`` is
+    the last 12 months, ``offset=12`` the 12 before them. The latest month is a
+    scalar subquery.
+    """
+    idx = month_index(col)
+    latest = df.select(F.max(idx)).scalar()
+    return df.where(idx.between(latest - offset - (months - 1), latest - offset))
+
+
+def from_january_years_back(df: DataFrame, years_back: int, col: str = "period") -> DataFrame:
+    """Rows from January ``years_back`` years before the latest year present."""
+    latest_year = df.select(F.max(F.substring(col, 1, 4).try_cast("int"))).scalar()
+    return df.where(F.col(col) >= F.format_string("%d01", latest_year - years_back))

@@ -23,13 +23,17 @@ def export_parquet(df: DataFrame, path: str, order: Sequence[str | Column] = (),
 
 
 def export_csv(df: DataFrame, path: str, order: Sequence[str | Column] = (),
-               max_rows_per_file: int | None = None, mode: str = "errorifexists") -> str:
+               max_rows_per_file: int | None = None, mode: str = "errorifexists",
+               limit: int | None = None) -> str:
     """Write ``df`` as UTF-8 CSV with a header, values exactly as stored.
 
     Leading and trailing spaces are kept (importer names carry them), and
     ``max_rows_per_file`` splits a large export into files of bounded size.
+    ``limit`` caps a download at its first rows in ``order``.
     """
     out = df.orderBy(*order) if order else df
+    if limit is not None:
+        out = out.limit(limit)
     writer = (out.write.mode(mode)
               .option("header", "true")
               .option("encoding", "UTF-8")
