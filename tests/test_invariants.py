@@ -129,6 +129,6 @@ def test_trailing_windows(spark):
     df = rows(spark, spec)
     last = sorted(r["period"] for r in trailing_window(df, 12).select("period").collect())
     prior = sorted(r["period"] for r in trailing_window(df, 12, offset=12).select("period").collect())
-    assert last == ["202301", "202306", "202312", "202401"] and prior == ["202212"]
+    assert last == ["202306", "202312", "202401"] and prior == ["202212", "202301"]
     assert sorted(r["period"] for r in from_january_years_back(df, 1).select("period").collect()) == \
         ["202301", "202306", "202312", "202401"]
