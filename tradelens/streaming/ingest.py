@@ -68,7 +68,8 @@ class HistoryIngest:
         stored = {r["period"] for r in stored_periods(spark, self.history).collect()}
         owned = set()
         if path_exists(spark, self.staging):
-            owned = {r["period"] for r in spark.read.schema(STAGING_SCHEMA).parquet(self.staging).select("period").distinct().collect()}
+            staged = spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
+            owned = {r["period"] for r in staged.select("period").distinct().collect()}
         return stored - owned
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +84,8 @@ class HistoryIngest:
                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("period", "batch_id").parquet(self.staging))
-            merged = spark.read.schema(STAGING_SCHEMA).parquet(self.staging).where(F.col("period").isin(new)).select(*HISTORY_COLUMNS)
+            staged = spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
+            merged = staged.where(F.col("period").isin(new)).select(*HISTORY_COLUMNS)
             write_months(merged, self.history)
         (rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
