@@ -6,6 +6,7 @@ import pytest
 
 from tradelens.functions.names import is_company, repair_enye, title_case
 
+# Made-up importer names for the tests.
 COMPANIES = ["ALFA S.A.", "BETA S R L", "COOPERATIVA SUR", "GAMA SRL  ", "DELTA S.A.U.", "ACME INC.",
              "FOO GMBH", "BAR LIMITED", "INDUSTRIAS SACIF", "BAZ CORPORATION", "LA MUTUAL", "QUX LLC",
              "  epsilon sa", "COMPAÑIA SAS"]
