@@ -59,6 +59,7 @@ def test_links_match_brute_force(spark, sf001):
 
 
 def test_later_link_wins(spark):
+    # Made-up listing pages.
     t = dt.datetime(2024, 1, 1)
     html1 = '<a href="/x/download.aspx?filename=202301.zip">a</a> <A HREF=\'../y/DOWNLOAD.ASPX?FILENAME=202301.zip\'>b</A>'
     html2 = '<a href="https://other.example.org/download.aspx?filename=202302.zip">c</a>' \
@@ -70,6 +71,7 @@ def test_later_link_wins(spark):
 
 
 def test_archive_members(spark):
+    # Made-up archive listing.
     rows = [("202301.zip", "datos/IMPO_2023_01.txt", 1, True), ("202301.zip", "impo_202301.lst", 1, True),
             ("202302.zip", "total_impo_202302.lst", 1, True), ("202302.zip", "expo_202302.lst", 1, True),
             ("201802.zip", "impo_agregado_20182.lst", 1, True), ("201908.zip", None, None, False),
