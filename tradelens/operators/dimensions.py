@@ -82,15 +82,16 @@ def sector_by_chapter(sectors: DataFrame) -> DataFrame:
 
 
 def with_product_labels(df: DataFrame, chapters: DataFrame, sectors: DataFrame,
-                        col: str = "chapter") -> DataFrame:
+                        col: str = "chapter", dedupe: bool = True) -> DataFrame:
     """Add ``chapter_name`` and ``sector`` for the chapter text in ``col``.
 
     Two digits: the listed name or 'Otros', and the sector holding the number or
     'Otros'. Anything else (NULL included): 'Sin dato' and 'Otros'. Joins the
     small chapter and sector tables directly; every other column is kept.
     """
-    names = chapters.select(F.col("chapter").cast("int").alias("__n"), F.col("name").alias("__name")) \
-        .groupBy("__n").agg(F.min("__name").alias("__name"))
+    names = chapters.select(F.col("chapter").cast("int").alias("__n"), F.col("name").alias("__name"))
+    if dedupe:
+        names = names.groupBy("__n").agg(F.min("__name").alias("__name"))
     ranges = sector_by_chapter(sectors).select(F.col("n").alias("__n"), F.col("sector").alias("__sector"))
     keyed = df.withColumn("__n", F.when(F.col(col).rlike(r"^[0-9]{2}$"), F.col(col).cast("int")))
     out = keyed.join(names, "__n", "left").join(ranges, "__n", "left")
@@ -125,7 +126,8 @@ def starts_special(label: Column) -> Column:
 
 
 def with_origin_labels(df: DataFrame, countries: DataFrame, code_labels: DataFrame, blocs: DataFrame,
-                       col: str = "origin_code", partners: Sequence[str] = PARTNERS) -> DataFrame:
+                       col: str = "origin_code", partners: Sequence[str] = PARTNERS,
+                       dedupe: bool = True) -> DataFrame:
     """Add origin, iso3, region, map_name, origin_group and country_name for the code in ``col``.
 
     Curated countries win. Otherwise the raw country label decides: a
@@ -133,15 +135,25 @@ def with_origin_labels(df: DataFrame, countries: DataFrame, code_labels: DataFra
     else is the title-cased label ('Sin Dato' when unknown) in region 'Otros'.
     Groups, in order: special area; a named partner; a bloc member; rest of
     world. ``country_name`` is the curated name, NULL when not curated. Joins
-    the small reference tables directly; every other column is kept.
+    the small reference tables directly; every other column is kept. With
+    ``dedupe=False`` the tables are trusted to hold each code once, which
+    saves a shuffle per table.
     """
-    curated = (countries.groupBy("code").agg(
-        F.min("name").alias("__c_name"), F.min("iso3").alias("__c_iso3"),
-        F.min("region").alias("__c_region"), F.min("map_name").alias("__c_map"))
-        .withColumnRenamed("code", "__c_code"))
-    labels = code_table(code_labels, "country").select(
-        F.col("code").alias("__l_code"), F.trim(F.col("label")).alias("__l_label"))
-    members = blocs.select(F.col("iso3").alias("__b_iso3")).distinct().withColumn("__in_bloc", F.lit(True))
+    if dedupe:
+        curated = countries.groupBy("code").agg(
+            F.min("name").alias("name"), F.min("iso3").alias("iso3"),
+            F.min("region").alias("region"), F.min("map_name").alias("map_name"))
+        country_labels = code_table(code_labels, "country")
+        bloc_members = blocs.select("iso3").distinct()
+    else:
+        curated = countries.select("code", "name", "iso3", "region", "map_name")
+        country_labels = code_labels.where(F.col("kind") == "country").select("code", "label")
+        bloc_members = blocs.select("iso3")
+    curated = curated.select(F.col("code").alias("__c_code"), F.col("name").alias("__c_name"),
+                             F.col("iso3").alias("__c_iso3"), F.col("region").alias("__c_region"),
+                             F.col("map_name").alias("__c_map"))
+    labels = country_labels.select(F.col("code").alias("__l_code"), F.trim(F.col("label")).alias("__l_label"))
+    members = bloc_members.select(F.col("iso3").alias("__b_iso3")).withColumn("__in_bloc", F.lit(True))
     j = (df.join(curated, F.col(col) == F.col("__c_code"), "left")
          .join(labels, F.col(col) == F.col("__l_code"), "left")
          .join(members, F.col("__c_iso3") == F.col("__b_iso3"), "left"))
@@ -190,13 +202,16 @@ def classify_origin(df: DataFrame, countries: DataFrame, code_labels: DataFrame,
 
 # --- transport: mode and group ----------------------------------------------------------------
 
-def with_transport_labels(df: DataFrame, modes: DataFrame, col: str = "transport_code") -> DataFrame:
+def with_transport_labels(df: DataFrame, modes: DataFrame, col: str = "transport_code",
+                          dedupe: bool = True) -> DataFrame:
     """Add ``transport`` and ``transport_group`` for the code in ``col``.
 
     Blank, NULL or unknown codes are 'Sin informar' in the catch-all group.
     """
-    m = (modes.groupBy("code").agg(F.min("name").alias("__m_name"), F.min("mode_group").alias("__m_group"))
-         .withColumnRenamed("code", "__m_code"))
+    if dedupe:
+        modes = modes.groupBy("code").agg(F.min("name").alias("name"), F.min("mode_group").alias("mode_group"))
+    m = modes.select(F.col("code").alias("__m_code"), F.col("name").alias("__m_name"),
+                     F.col("mode_group").alias("__m_group"))
     j = df.join(m, F.col(col) == F.col("__m_code"), "left")
     return (j.withColumns({"transport": F.coalesce("__m_name", F.lit(UNKNOWN_TRANSPORT)),
                            "transport_group": F.coalesce("__m_group", F.lit(UNKNOWN_TRANSPORT_GROUP))})

@@ -76,9 +76,11 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     summary.write.parquet(path)
     summary = spark.read.parquet(path)
     # The summary is small: label it by joining the reference tables directly.
-    out = with_product_labels(summary, refs.chapters, refs.sectors, "chapter")
-    out = with_origin_labels(out, refs.countries, refs.code_labels, refs.blocs, "origin_code")
-    out = with_transport_labels(out, refs.transport_modes, "transport_code")
+    # Their codes are unique (one row per chapter, country, label kind and
+    # code, bloc member and mode), so no dedupe shuffle is needed.
+    out = with_product_labels(summary, refs.chapters, refs.sectors, "chapter", dedupe=False)
+    out = with_origin_labels(out, refs.countries, refs.code_labels, refs.blocs, "origin_code", dedupe=False)
+    out = with_transport_labels(out, refs.transport_modes, "transport_code", dedupe=False)
     # The summary is already written, so its latest month is one cheap number.
     latest = summary.agg(F.max("month_idx")).first()[0]
     idx = F.col("month_idx")
