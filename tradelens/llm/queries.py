@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import decontamination, ngram_join, packing, repeated_bytes
+from tradelens.llm import archives, decontamination, ngram_join, packing, repeated_bytes
+from tradelens.session import work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     found = repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in freshly written archives has it."""
+    folder = work_path(spark, "archives")
+    archives.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return archives.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
