@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import archives, decontamination, ngram_join, packing, repeated_bytes
+from tradelens.llm import archives, chat, decontamination, ngram_join, packing, quality_rules, repeated_bytes
 from tradelens.session import work_path
 
 
@@ -53,3 +53,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives.write_archives(_table(spark, tables_dir, "pages"), folder)
     return archives.read_archives(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its text counts and whether the quality rules keep it."""
+    return quality_rules.rated_texts(_table(spark, tables_dir, "documents"))
+
+
+def dialogues_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as training text for each of its participants."""
+    return chat.rotated_dialogues(_table(spark, tables_dir, "conversations"))
