@@ -25,9 +25,6 @@ BLOCK_BYTES = 8 << 20
 #: Positions left free between two documents of a segment, so that no match crosses them.
 _GAP = 1 << 10
 
-_WORD_GAP = np.ones(256, dtype=bool)
-_WORD_GAP[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = False
-
 
 def contaminated_words(documents: DataFrame, items: DataFrame, width: int = 10, reach: int = 30,
                        id_column: str = "doc_id", text_column: str = "text",
@@ -86,7 +83,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data, offsets = scan.text_buffer(texts)
     for start, stop in scan.chunks(offsets):
         part = scan.lower_ascii(data[offsets[start] : offsets[stop]])
-        begins, ends, first = scan.word_spans(part, offsets[start : stop + 1] - offsets[start], _WORD_GAP)
+        begins, ends, first = scan.word_spans(part, offsets[start : stop + 1] - offsets[start], scan.NOT_ALPHANUMERIC)
         yield start, scan.SpanHasher(part).hash(begins, ends), first
 
 

@@ -126,7 +126,8 @@ def _shared_tokens(rows: DataFrame, width: int) -> DataFrame:
         found[:-1] |= same
         owners = np.sort(both[found] & np.uint64(0xFFFFFFFF))
         cuts = np.searchsorted(owners, np.arange(1, len(table), dtype=np.uint64) << np.uint64(16))
-        counts = [np.bincount((x & np.uint64(0xFFFF)).astype(np.int64)).astype(np.uint32).tobytes() for x in np.split(owners, cuts)]
+        counts = [np.stack(np.unique(x & np.uint64(0xFFFF), return_counts=True)).astype(np.uint32).tobytes()
+                  for x in np.split(owners, cuts)]
         none = pa.nulls(len(table), pa.list_(pa.int64()))
         return pa.table({"block": table["block"], "ids": none, "nodes": none, "sizes": none, "counts": pa.array(counts, pa.binary())})
 
@@ -134,8 +135,8 @@ def _shared_tokens(rows: DataFrame, width: int) -> DataFrame:
         own = table.filter(pa.compute.is_valid(table["sizes"])).to_pylist()
         total = np.zeros(max([len(x["ids"]) for x in own], default=0), dtype=np.int64)
         for x in table["counts"].drop_null():
-            counts = np.frombuffer(x.as_buffer(), dtype=np.uint32)
-            total[: len(counts)] += counts
+            numbers, counts = np.frombuffer(x.as_buffer(), dtype=np.uint32).reshape(2, -1)
+            total[numbers] += counts
         return pa.table({"id": pa.array([i for x in own for i in x["ids"]], pa.int64()),
                          "node": pa.array([i for x in own for i in x["nodes"]], pa.int64()),
                          "n": pa.array([i for x in own for i in x["sizes"]], pa.int64()),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import archives, chat, decontamination, ngram_join, packing, quality_rules, repeated_bytes
+from tradelens.llm import archives, chat, decontamination, ngram_join, packing, quality_model, quality_rules, repeated_bytes
 from tradelens.session import work_path
 
 
@@ -63,3 +63,8 @@ def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogues_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as training text for each of its participants."""
     return chat.rotated_dialogues(_table(spark, tables_dir, "conversations"))
+
+
+def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its chance of being poor or toxic."""
+    return quality_model.rated_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -81,6 +81,11 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
+#: Bytes between words of ASCII letters, digits and non-ASCII characters, in lower case.
+NOT_ALPHANUMERIC = np.ones(256, dtype=bool)
+NOT_ALPHANUMERIC[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = False
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z in lower case; every other byte as it is."""
     return _LOWER[data]
