@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import archives, chat, decontamination, ngram_join, packing, quality_model, quality_rules, repeated_bytes
+from tradelens.llm import archives, chat, decontamination, lm_scoring, ngram_join, packing, personal_data, quality_model, quality_rules, repeated_bytes
 from tradelens.session import work_path
 
 
@@ -15,6 +15,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), width=4, percent=85)
@@ -27,7 +31,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Packed pieces of ``documents``, with a checksum in place of their ids."""
-    pieces = packing.token_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.token_pieces(documents, _ranks())
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -68,3 +72,21 @@ def dialogues_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its chance of being poor or toxic."""
     return quality_model.rated_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the personal data found in it."""
+    found = personal_data.with_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its log10 probability under models of six sevenths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = lm_scoring.scored_texts(documents, ~held_out, _ranks())
+    return scores.withColumn("held_out", ~F.col("trained")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -69,21 +69,6 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, id_column: st
 _BLOCK = "block long, keys array<long>, ends array<long>, text binary, ranges array<binary>"
 
 
-def _pack(keys: np.ndarray, low: int) -> bytes:
-    """Sorted keys of ``low + 16`` bits: low parts plainly, high parts as a bit for each step."""
-    steps = np.zeros(len(keys) + (1 << 16), dtype=bool)
-    steps[(keys >> np.uint64(low)).astype(np.int64) + np.arange(len(keys))] = True
-    kept = keys & np.uint64((1 << low) - 1)
-    return len(keys).to_bytes(8, "little") + kept.astype(f"<u{low // 8}").tobytes() + np.packbits(steps).tobytes()
-
-
-def _unpack(data: bytes, low: int) -> np.ndarray:
-    count = int.from_bytes(data[:8], "little")
-    kept = np.frombuffer(data, dtype=f"<u{low // 8}", offset=8, count=count).astype(np.uint64)
-    steps = np.unpackbits(np.frombuffer(data, dtype=np.uint8, offset=8 + count * low // 8), count=count + (1 << 16))
-    return kept | (np.flatnonzero(steps) - np.arange(count)).astype(np.uint64) << np.uint64(low)
-
-
 def _is_repeated(values: np.ndarray) -> np.ndarray:
     """The values that occur more than once, sorted."""
     values = np.sort(values)
@@ -121,7 +106,7 @@ def _suspects(rows: DataFrame, length: int, bits: int) -> DataFrame:
                                 | np.concatenate(cells).astype(np.uint64))
                 cuts = np.searchsorted(names, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(48))
                 low = np.uint64(0xFFFFFFFF)
-                table = [(part, block, _pack(x >> np.uint64(16) & low, 16), x.astype("<u2").tobytes(), None, None)
+                table = [(part, block, scan.pack_sorted(x >> np.uint64(16) & low, 16), x.astype("<u2").tobytes(), None, None)
                          for part, x in enumerate(np.split(names, cuts)) if len(x)]
                 keys = batch.column("key").slice(first, last - first).to_pylist()
                 table.append((-1 - block, block, None, None, keys, own[1:].tolist()))
@@ -133,7 +118,7 @@ def _suspects(rows: DataFrame, length: int, bits: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         if table["part"][0].as_py() < 0:
             return table.select(["block", "cells", "keys", "ends"])
-        names = [_unpack(x.as_py(), 16) for x in table["names"]]
+        names = [scan.unpack_sorted(x.as_py(), 16) for x in table["names"]]
         repeated = _is_repeated(np.concatenate(names))
         cells = [np.unique(np.frombuffer(cells.as_py(), dtype="<u2")[_among(own, repeated)]).tobytes()
                  for own, cells in zip(names, table["cells"], strict=True)]
@@ -214,7 +199,7 @@ def _name_suffixes(length: int, bits: int):
             for row in range(len(batch)):
                 names = np.sort(_suffix_names(batch, row, length, bits)[3])
                 cuts = np.searchsorted(names, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(48))
-                parts = [(i, _pack(x & np.uint64((1 << 48) - 1), 32)) for i, x in enumerate(np.split(names, cuts)) if len(x)]
+                parts = [(i, scan.pack_sorted(x & np.uint64((1 << 48) - 1), 32)) for i, x in enumerate(np.split(names, cuts)) if len(x)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([i for i, _ in parts], pa.int32()), pa.array([batch.column("block")[row].as_py()] * len(parts), pa.int64()),
                     pa.array([x for _, x in parts], pa.binary())], ["part", "block", "keys"])
@@ -224,7 +209,7 @@ def _name_suffixes(length: int, bits: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """One bit for each name of each block: whether it occurs again."""
-    names = [_unpack(x.as_py(), 32) for x in table["keys"]]
+    names = [scan.unpack_sorted(x.as_py(), 32) for x in table["keys"]]
     repeated = _is_repeated(np.concatenate(names))
     flags = [np.packbits(_among(x, repeated)).tobytes() for x in names]
     return pa.table({"block": table["block"], "part": table["part"], "flags": pa.array(flags, pa.binary())})

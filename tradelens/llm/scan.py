@@ -127,3 +127,19 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
         else:
             result[more] = mix(result[more] * np.uint64(_MULTIPLIER) + words[starts[more] + i])
     return result, bounds
+
+
+def pack_sorted(keys: np.ndarray, low: int) -> bytes:
+    """Sorted keys of ``low + 16`` bits: low parts plainly, high parts as a bit for each step."""
+    steps = np.zeros(len(keys) + (1 << 16), dtype=bool)
+    steps[(keys >> np.uint64(low)).astype(np.int64) + np.arange(len(keys))] = True
+    kept = keys & np.uint64((1 << low) - 1)
+    return len(keys).to_bytes(8, "little") + kept.astype(f"<u{low // 8}").tobytes() + np.packbits(steps).tobytes()
+
+
+def unpack_sorted(data: bytes, low: int) -> np.ndarray:
+    """The keys again."""
+    count = int.from_bytes(data[:8], "little")
+    kept = np.frombuffer(data, dtype=f"<u{low // 8}", offset=8, count=count).astype(np.uint64)
+    steps = np.unpackbits(np.frombuffer(data, dtype=np.uint8, offset=8 + count * low // 8), count=count + (1 << 16))
+    return kept | (np.flatnonzero(steps) - np.arange(count)).astype(np.uint64) << np.uint64(low)
