@@ -43,10 +43,11 @@ def contaminated_words(documents: DataFrame, items: DataFrame, width: int = 10,
     for block in _item_blocks(items.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))):
         passages = Passages(block, width)
         index = written(rows.mapInArrow(_index(passages.terms), _INDEX), "positions")
-        words = words if words is not None else index.where("term < 0")
-        counts = dict(index.where("term >= 0").groupBy("term").agg(F.sum("count")).collect())
+        words = words if words is not None else index
+        counts = dict(index.select(F.explode(F.arrays_zip("terms", "counts")).alias("of"))
+                      .groupBy("of.terms").agg(F.sum("of.counts")).collect())
         passages.order(np.array([counts.get(i, 0) for i in range(len(passages.terms))]))
-        found.append(index.groupBy("segment").applyInArrow(_search(passages, reach), _FOUND))
+        found.append(index.drop("ids").mapInArrow(_search(passages, reach), _FOUND))
     if not found:
         index = written(rows.mapInArrow(_index(np.zeros(0, dtype=np.uint64)), _INDEX), "positions")
         words, found = index, [index.sparkSession.createDataFrame([], _FOUND)]
@@ -62,7 +63,7 @@ def contaminated_words(documents: DataFrame, items: DataFrame, width: int = 10,
         F.coalesce(F.array_sort(F.array_distinct("near")), none).alias("near_items"))
 
 
-_INDEX = "segment long, term int, count long, positions binary, ids array<long>, sizes array<long>"
+_INDEX = "segment long, terms array<int>, counts array<int>, positions binary, ids array<long>, sizes array<long>"
 _FOUND = "segment long, row int, hits array<int>, items array<string>, near array<string>"
 
 
@@ -110,7 +111,7 @@ class Passages:
 
 
 def _index(terms: np.ndarray):
-    """Postings of ``terms`` in each segment, and a row with the segment's documents."""
+    """A row for each segment: its documents, and the sorted positions of each of ``terms``, one after the other."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
@@ -119,20 +120,14 @@ def _index(terms: np.ndarray):
                 sizes = np.diff(first)
                 place = np.searchsorted(terms, words)
                 known = np.flatnonzero(terms[np.minimum(place, len(terms) - 1)] == words) if len(terms) else place[:0]
-                term = place[known].astype(np.int32)
-                position = (known + np.repeat(np.arange(len(sizes)), sizes)[known] * _GAP).astype(np.int64)
-                order = np.argsort(term, kind="stable")
-                term, position = term[order], position[order]
-                numbers, at, counts = np.unique(term, return_index=True, return_counts=True)
-                lists = [x.tobytes() for x in np.split(position, at[1:])] if len(at) else []
-                ids = batch.column("id").slice(start, len(sizes)).to_pylist()
-                n = len(numbers)
+                position = known + np.repeat(np.arange(len(sizes)), sizes)[known] * _GAP
+                postings = np.sort(place[known] << 32 | position)
+                numbers, counts = np.unique(postings >> 32, return_counts=True)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([segment] * (n + 1), pa.int64()), pa.array([-1, *numbers.tolist()], pa.int32()),
-                    pa.array([0, *counts.tolist()], pa.int64()), pa.array([None, *lists], pa.binary()),
-                    pa.array([ids] + [None] * n, pa.list_(pa.int64())),
-                    pa.array([sizes.tolist()] + [None] * n, pa.list_(pa.int64()))],
-                    ["segment", "term", "count", "positions", "ids", "sizes"])
+                    pa.array([segment]), pa.array([numbers.astype(np.int32)], pa.list_(pa.int32())),
+                    pa.array([counts.astype(np.int32)], pa.list_(pa.int32())), pa.array([postings.astype("<i4").tobytes()], pa.binary()),
+                    pa.array([batch.column("id").slice(start, len(sizes)).to_pylist()], pa.list_(pa.int64())),
+                    pa.array([sizes], pa.list_(pa.int64()))], ["segment", "terms", "counts", "positions", "ids", "sizes"])
                 segment += 1
 
     return index
@@ -144,12 +139,15 @@ def _within(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _search(passages: Passages, reach: int):
-    def search(table: pa.Table) -> pa.Table:
-        terms = table["term"].to_numpy()
-        sizes = np.array(table["sizes"][int(np.argmin(terms))].as_py(), dtype=np.int64)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield matches(**row)
+
+    def matches(segment: int, terms: list[int], counts: list[int], positions: bytes, sizes: list[int]) -> pa.RecordBatch:
+        sizes = np.array(sizes, dtype=np.int64)
         begins = np.cumsum(sizes) - sizes + np.arange(len(sizes)) * _GAP
-        postings = {t: np.frombuffer(x.as_buffer(), dtype=np.int64)
-                    for t, x in zip(terms.tolist(), table["positions"], strict=True) if t >= 0}
+        postings = dict(zip(terms, np.split(np.frombuffer(positions, dtype="<i4"), np.cumsum(counts)[:-1]), strict=True)) if terms else {}
         present = np.zeros(len(passages.terms), dtype=bool)
         present[[*postings]] = True
         hits, items, near = {}, {}, {}
@@ -172,8 +170,8 @@ def _search(passages: Passages, reach: int):
             for row in set((np.searchsorted(begins, anchors, side="right") - 1).tolist()):
                 near.setdefault(row, set()).update(passages.items[number])
         rows = sorted(hits.keys() | near.keys())
-        return pa.table({
-            "segment": pa.array([table["segment"][0].as_py()] * len(rows), pa.int64()), "row": pa.array(rows, pa.int32()),
+        return pa.RecordBatch.from_pydict({
+            "segment": pa.array([segment] * len(rows), pa.int64()), "row": pa.array(rows, pa.int32()),
             "hits": pa.array([sorted(hits.get(r, ())) for r in rows], pa.list_(pa.int32())),
             "items": pa.array([sorted(items.get(r, ())) for r in rows], pa.list_(pa.string())),
             "near": pa.array([sorted(near.get(r, ())) for r in rows], pa.list_(pa.string()))})
