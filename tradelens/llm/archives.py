@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.storage import shuffles_freed
+
 #: Steps of the histogram that deals ids into shards.
 HISTOGRAM_STEPS = 1 << 16
 _DATE = "1970-01-01T00:00:00Z"
@@ -53,12 +55,16 @@ def write_archives(pages: DataFrame, folder: str, shard_records: int = 2000, fil
     steps = rows.groupBy("step").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
     shards = steps.select("step", F.floor(F.coalesce(before, F.lit(0)) / shard_records).alias("shard"))
-    ordered = (rows.join(shards, "step").join(copies, "digest", "left")
-               .select("shard", "id", "url", "payload", F.when(F.col("id").eqNullSafe(F.col("first")), None)
-                       .otherwise(F.col("first")).alias("refers_to"))
-               .repartition(max(1, total // shard_records), "shard").sortWithinPartitions("shard", F.col("id").asc_nulls_last(), "url", "payload"))
+    # a row without a payload announces that the next one, with its id and digest, is a revisit
+    announced = (rows.select("id", "url", "digest", "step").join(copies, "digest").where(~F.col("id").eqNullSafe(F.col("first")))
+                 .select("step", "id", "url", "digest", F.lit(None).cast("binary").alias("payload"), F.col("first").alias("refers_to")).distinct())
+    ordered = (rows.select("step", "id", "url", "digest", "payload", F.lit(None).cast("long").alias("refers_to")).union(announced)
+               .join(F.broadcast(shards), "step").drop("step")
+               .repartition(max(1, total // shard_records), "shard")
+               .sortWithinPartitions("shard", F.col("id").asc_nulls_last(), "digest", "url", F.col("refers_to").asc_nulls_last()))
     manifest = f"{folder.rstrip('/')}/manifest"
-    ordered.mapInArrow(_writer(folder.rstrip("/"), file_bytes), _MANIFEST).write.parquet(manifest)
+    with shuffles_freed(pages.sparkSession):
+        ordered.mapInArrow(_writer(folder.rstrip("/"), file_bytes), _MANIFEST).write.parquet(manifest)
     return pages.sparkSession.read.schema(_MANIFEST).parquet(manifest)
 
 
@@ -89,7 +95,7 @@ def _writer(folder: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
-        out, done = None, []
+        out, done, announced = None, [], None
 
         def close():
             out["to"].close()
@@ -99,7 +105,11 @@ def _writer(folder: str, file_bytes: int):
 
         for batch in batches:
             for row in range(len(batch)):
-                shard, page, url, payload, refers_to = (batch.column(i)[row].as_py() for i in range(5))
+                page, url, digest, payload, refers_to, shard = (batch.column(i)[row].as_py() for i in range(6))
+                if payload is None:
+                    announced = (page, url, digest, refers_to)
+                    continue
+                refers_to = announced[3] if announced and announced[:3] == (page, url, digest) else None
                 if out and (out["shard"] != shard or out["bytes"] >= file_bytes):
                     close()
                     out = {"shard": shard, "part": out["part"] + 1 if out["shard"] == shard else 0}

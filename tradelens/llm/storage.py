@@ -12,7 +12,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession):
+def shuffles_freed(spark: SparkSession):
     """Have Spark delete a query's shuffle files as soon as the query ends."""
     before = spark.conf.get(_FREE_SHUFFLES, None)
     try:
@@ -33,7 +33,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
