@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Tokens in a window, and how many of them only give context from the second window on.
-WINDOW, CONTEXT = 32, 8
+WINDOW, CONTEXT = 16, 4
 SIZE = 16
 
 
@@ -20,24 +20,25 @@ def start_weights(classes: int) -> dict[str, np.ndarray]:
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
-def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _hidden(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     x = weights["embed"][inputs] + weights["place"]
     q, k, v = (x @ weights[name] for name in ("query", "key", "value"))
-    scores = q @ k.transpose(0, 2, 1) * np.float32(SIZE**-0.5) + _FUTURE
+    scores = q @ k.transpose(0, 2, 1)
+    scores *= np.float32(SIZE**-0.5)
+    scores += _FUTURE
     scores -= scores.max(axis=2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=2, keepdims=True)
-    hidden = x + scores @ v
-    logits = hidden @ weights["out"] + weights["bias"]
-    logits -= logits.max(axis=2, keepdims=True)
-    return x, q, k, v, scores, hidden, logits
+    return x, q, k, v, scores, x + scores @ v
 
 
-def log_chances(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log of the chance of each target, given the inputs up to its place: both (windows, WINDOW)."""
-    logits = _forward(weights, inputs)[-1]
-    own = np.take_along_axis(logits, targets[:, :, None], axis=2)[:, :, 0]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=2))
+def log_chances(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
+    """Natural log of the chance of each scored target, given the inputs up to its place: all (windows, WINDOW)."""
+    logits = _hidden(weights, inputs)[-1][scored] @ weights["out"]
+    logits += weights["bias"]
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(logits)), targets[scored]]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def train(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int = 400, batch: int = 256) -> dict[str, np.ndarray]:
@@ -58,8 +59,9 @@ def train(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int = 40
 
 
 def _slopes(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    x, q, k, v, attention, hidden, logits = _forward(weights, inputs)
-    error = np.exp(logits)
+    x, q, k, v, attention, hidden = _hidden(weights, inputs)
+    logits = hidden @ weights["out"] + weights["bias"]
+    error = np.exp(logits - logits.max(axis=2, keepdims=True))
     error /= error.sum(axis=2, keepdims=True)
     rows, places = np.indices(targets.shape)
     error[rows, places, targets] -= 1
