@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import zipfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_members
-from tradelens.sources.archives import read_archive_reports
+from tradelens.sinks.history import append_periods
+from tradelens.sources.archives import archive_status, read_archive_reports
 from tradelens.sources.reports import parse_padded
 from tradelens.sources.tables import scan_months
 
@@ -34,9 +35,19 @@ def test_read_archive_reports(spark, scratch):
     got = lines.orderBy("line_no").collect()
     assert [r["line_no"] for r in got] == [1, 2, 3, 4, 5]
     assert got[0]["source_file"].endswith("202301.zip!datos/IMPO_2023_01.txt")
-    parsed, _ = parse_padded(lines.withColumn("source_file", F.lit("x/impo_202301.lst")))
+    parsed, _ = parse_padded(lines)
     row = parsed.first()
-    assert parsed.count() == 1 and row["item_fob"] == 10.0 and row["tax_amount"] == 1.0
+    status = {r["archive_name"]: r["status"] for r in archive_status(paths).collect()}
+    assert status == {"202301.zip": "report", "201802.zip": "aggregate_only", "201908.zip": "invalid"}
+    store = os.path.join(scratch, "store")
+    assert append_periods(parsed, store).written == ["202301"]
+    assert parsed.count() == 1 and row["period"] == "202301" and row["item_fob"] == 10.0 and row["tax_amount"] == 1.0
+
+
+def test_missing_archive_fails(spark, scratch):
+    paths = spark.createDataFrame([(os.path.join(scratch, "202302.zip"),)], "path string")
+    with pytest.raises(Exception, match="No such file"):
+        read_archive_reports(paths).collect()
 
 
 def test_scan_months_reads_only_monthly_tables(spark, scratch):

@@ -20,8 +20,10 @@ def as_money(col: Column | str) -> Column:
     return c.cast(MONEY)
 
 
-# Amounts below this size that are whole cents are summed as integer cents.
-CENTS_LIMIT = 1e11
+# Amounts up to this size have whole cents that a double holds exactly.
+EXACT_CENTS = 1e11
+# Cents are summed in two parts, so that neither sum outgrows 64 bits below 9e12 rows.
+PART = 1_000_000
 
 
 def money_sum(col: Column | str) -> Column:
@@ -29,17 +31,19 @@ def money_sum(col: Column | str) -> Column:
 
     Each value counts as its amount rounded half up to cents, as a DECIMAL(20,2)
     cast would give. Values that already are whole cents (nearly all) are
-    summed as 64-bit integer cents, which keeps the hash aggregate's fixed-size
-    buffer and is several times faster than a DECIMAL sum; anything else
-    (fractions of a cent, extreme magnitudes) goes through a DECIMAL sum. Under
-    ANSI mode an integer overflow raises an error instead of returning a
-    wrong total.
+    summed as two 64-bit integers, the cents above and below a million, which
+    keeps the hash aggregate's fixed-size buffer and is several times faster
+    than a DECIMAL sum; anything else (fractions of a cent, amounts that a
+    double holds less exactly) goes through a DECIMAL sum.
     """
     c = F.col(col) if isinstance(col, str) else col
     cents = c * 100
     whole = F.rint(cents)
-    simple = (F.abs(cents - whole) <= 1e-6) & (F.abs(c) < CENTS_LIMIT)
-    fast = F.sum(F.when(simple, whole.cast("long"))).cast(DecimalType(38, 0)) / F.lit(100)
+    simple = (F.abs(cents - whole) <= 1e-6) & (F.abs(c) < EXACT_CENTS)
+    exact = F.when(simple, whole.cast("long"))
+    high = F.sum((exact / PART).cast("long")).cast(DecimalType(28, 0))
+    low = F.sum(exact % PART).cast(DecimalType(28, 0))
+    fast = (high * F.lit(PART) + low).cast(DecimalType(36, 0)) / F.lit(100)
     slow = F.sum(F.when(~simple, c.cast(MONEY)))
     return F.when(F.count(c) > 0, F.coalesce(fast, F.lit(0)) + F.coalesce(slow, F.lit(0)))
 

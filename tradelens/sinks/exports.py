@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-# Above this many rows a spreadsheet can no longer open one sheet; larger
-# reports go out as CSV.
+# Rows of one file, so that a spreadsheet can open it as one sheet.
 SPREADSHEET_ROW_LIMIT = 200_000
 
 
@@ -23,20 +22,18 @@ def export_parquet(df: DataFrame, path: str, order: Sequence[str | Column] = (),
 
 
 def export_csv(df: DataFrame, path: str, order: Sequence[str | Column] = (),
-               max_rows_per_file: int | None = None, mode: str = "errorifexists",
-               limit: int | None = None) -> str:
+               max_rows_per_file: int | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` as UTF-8 CSV with a header, values exactly as stored.
 
     Leading and trailing spaces are kept (importer names carry them), and
     ``max_rows_per_file`` splits a large export into files of bounded size.
-    ``limit`` caps a download at its first rows in ``order``.
+    A quote inside a value is doubled, as spreadsheets expect.
     """
     out = df.orderBy(*order) if order else df
-    if limit is not None:
-        out = out.limit(limit)
     writer = (out.write.mode(mode)
               .option("header", "true")
               .option("encoding", "UTF-8")
+              .option("escape", '"')
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if max_rows_per_file:
@@ -45,13 +42,6 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str | Column] = (),
     return path
 
 
-def export_report(df: DataFrame, path: str, order: Sequence[str | Column] = (),
-                  rows: int | None = None, limit: int = SPREADSHEET_ROW_LIMIT) -> str:
-    """Write a download: Parquet while it fits a spreadsheet, CSV above ``limit`` rows.
-
-    ``rows`` may be passed when already known, saving a count.
-    """
-    n = df.count() if rows is None else rows
-    if n > limit:
-        return export_csv(df, path + ".csv", order, max_rows_per_file=limit)
-    return export_parquet(df, path + ".parquet", order)
+def export_report(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> str:
+    """Write a download as CSV files that a spreadsheet can open whole."""
+    return export_csv(df, path + ".csv", order, max_rows_per_file=SPREADSHEET_ROW_LIMIT)

@@ -7,6 +7,13 @@ never opens an archive on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import itertools
+import os
+import zipfile
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +28,7 @@ def member_selection(entries: DataFrame) -> DataFrame:
     archive's period. Status: 'invalid' (unreadable archive), 'report' (the
     first qualifying member by name), 'aggregate_only' or 'no_report'.
     """
-    period = F.regexp_replace(F.col("archive_name"), r"[^0-9]", "")
+    period = F.regexp_replace(base_name("archive_name"), r"[^0-9]", "")
     base = F.lower(base_name("member_name"))
     digits = F.regexp_replace(base, r"[^0-9]", "")
     qualifies = (base.startswith("impo") & ~base.contains("agregado")
@@ -40,55 +47,49 @@ def member_selection(entries: DataFrame) -> DataFrame:
 
 
 LINES_SCHEMA = "source_file string, line_no long, line string, landed_at timestamp"
+ENTRIES_SCHEMA = "path string, archive_name string, member_name string, member_bytes long, archive_ok boolean"
 BATCH_LINES = 50_000
 
 
-def _pick_member(names: list[str], period: str) -> str | None:
-    """The first member (by name) that qualifies as the archive's import report."""
-    chosen = None
-    for name in names:
-        base = name.rsplit("/", 1)[-1].lower()
-        digits = "".join(ch for ch in base if ch.isdigit())
-        if (base.startswith("impo") and "agregado" not in base and base.endswith((".lst", ".txt"))
-                and digits == period and (chosen is None or name < chosen)):
-            chosen = name
-    return chosen
+def _list_archives(batches):
+    for frame in batches:
+        rows = []
+        for path in frame["path"]:
+            name = os.path.basename(path)
+            try:
+                with zipfile.ZipFile(path) as archive:
+                    rows += [(path, name, m.filename, m.file_size, True) for m in archive.infolist()] or [(path, name, None, None, True)]
+            except zipfile.BadZipFile:
+                rows.append((path, name, None, None, False))
+        yield pd.DataFrame(rows, columns=[f.split()[0] for f in ENTRIES_SCHEMA.split(", ")])
+
+
+def _one_each(paths: DataFrame) -> DataFrame:
+    return paths.repartition(max(1, paths.count()), "path")
+
 
+def archive_status(paths: DataFrame) -> DataFrame:
+    """One row per archive of ``paths(path)``: path, archive_name, period, status and the chosen member.
 
-def _read_archives(batches, encoding: str):
-    import datetime as dt
-    import io
-    import os
-    import re
-    import zipfile
+    A damaged archive is ``invalid``. A missing or unreadable file fails the job, as it
+    says nothing about what the archive holds.
+    """
+    entries = _one_each(paths.select("path").distinct()).mapInPandas(_list_archives, ENTRIES_SCHEMA)
+    chosen = member_selection(entries.withColumn("archive_name", F.col("path")).withColumn("path", F.lit(None)))
+    return chosen.select(F.col("archive_name").alias("path"), F.element_at(F.split("archive_name", "/"), -1).alias("archive_name"),
+                         "period", "status", "member")
 
-    import pandas as pd
 
+def _read_members(batches, encoding: str):
     for frame in batches:
-        for path in frame["path"]:
-            period = "".join(re.findall(r"[0-9]", os.path.basename(path)))
-            try:
-                archive = zipfile.ZipFile(path)
-            except (OSError, zipfile.BadZipFile):
-                continue
-            with archive:
-                member = _pick_member(archive.namelist(), period)
-                if member is None:
-                    continue
-                landed = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc).replace(tzinfo=None)
-                source = f"{path}!{member}"
-                with archive.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n")
-                    lines, start = [], 1
-                    for number, line in enumerate(text, 1):
-                        lines.append(line[:-1] if line.endswith("\n") else line)
-                        if len(lines) >= BATCH_LINES:
-                            yield pd.DataFrame({"source_file": source, "line_no": range(start, number + 1),
-                                                "line": lines, "landed_at": landed})
-                            lines, start = [], number + 1
-                    if lines:
-                        yield pd.DataFrame({"source_file": source, "line_no": range(start, start + len(lines)),
-                                            "line": lines, "landed_at": landed})
+        for path, member in zip(frame["path"], frame["member"]):
+            landed = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc).replace(tzinfo=None)
+            with zipfile.ZipFile(path) as archive, archive.open(member) as raw:
+                text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n")
+                numbered = enumerate(text, 1)
+                while part := list(itertools.islice(numbered, BATCH_LINES)):
+                    yield pd.DataFrame({"source_file": f"{path}!{member}", "line_no": [n for n, _ in part],
+                                        "line": [line.removesuffix("\n") for _, line in part], "landed_at": landed})
 
 
 def read_archive_reports(paths: DataFrame, encoding: str = "latin-1") -> DataFrame:
@@ -96,12 +97,10 @@ def read_archive_reports(paths: DataFrame, encoding: str = "latin-1") -> DataFra
 
     ``paths`` has one ``path`` column of archives named ``YYYYMM.zip`` on
     storage every executor can open as a file. Archives are not splittable, so
-    each archive is one task (the path list is repartitioned to one path per
-    partition); inside it, the chosen member is streamed and emitted in
+    each archive is one task; inside it, the chosen member is streamed in
     batches of at most 50,000 lines, so a multi-gigabyte report never sits in
-    memory whole. Unreadable archives and archives without a report yield no
-    lines. Repartition the result before heavy work.
+    memory whole. Archives without a report yield no lines; ``archive_status``
+    says why. Repartition the result before heavy work.
     """
-    n = max(1, paths.count())
-    spread = paths.select("path").repartition(n, "path")
-    return spread.mapInPandas(lambda it: _read_archives(it, encoding), LINES_SCHEMA)
+    reports = archive_status(paths).where("status = 'report'").select("path", "member")
+    return _one_each(reports).mapInPandas(lambda frames: _read_members(frames, encoding), LINES_SCHEMA)
