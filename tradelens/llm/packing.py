@@ -67,7 +67,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
-    def place(key, frame: pd.DataFrame) -> pd.DataFrame:
+    def place(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         sequences, offsets = place_pieces(frame[length_column].to_numpy(), capacity)
         return frame.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + sequences, offset=offsets)
 
@@ -105,4 +105,4 @@ def sequences(packed: DataFrame) -> DataFrame:
     """The training sequences themselves: (sequence_id, ids), from packed pieces with their ids."""
     parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda x: x["ids"])
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.aggregate("parts", F.lit(b"").cast("binary"), F.concat).alias("ids"))
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda whole, part: F.concat(whole, part)).alias("ids"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradelens.llm import scan
 from tradelens.llm.storage import written
 
-#: Reviewed texts that train the scorer.
+#: Texts that train the scorer, those with a review first.
 TRAINING_ROWS = 10_000
 #: Slots of the hashed weights, and the characters of a word's beginning.
 SLOTS_BITS, BEGINNING = 20, 5
@@ -51,7 +51,9 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
     patterns = {c: votes.groupBy(c).count().toPandas() for c in _VOTES}
     labels = {c: dict(zip(map(tuple, p[c]), posterior(np.array(p[c].tolist()).reshape(len(p), -1), p["count"].to_numpy()), strict=True))
               for c, p in patterns.items()}
-    sample = reviews.select("id").orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+    reviewed = F.greatest(*[F.element_at(c, -1) for c in _VOTES]) >= 0
+    sample = (votes.where("id IS NOT NULL").groupBy("id").agg(F.max(reviewed).alias("reviewed"))
+              .orderBy(F.desc("reviewed"), F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("id"))
     examples = (rows.join(F.broadcast(sample), "id").mapInArrow(_features, "id long, slots array<int>")
                 .join(votes.join(F.broadcast(sample), "id", "left_semi").dropDuplicates(["id"]), "id").toPandas())
     weights = np.stack([train(examples["slots"].tolist(), np.array([labels[c][tuple(v)] for v in examples[c]])) for c in _VOTES])
@@ -135,11 +137,11 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, words, _, (_, _, begins), shapes in _parts(batch):
             counts = np.diff(begins)
             poor = [np.select([x > most, x < least], [1, 0], -1) for x, (least, most) in zip(shapes, SHAPES.values(), strict=True)]
-            poor.append(np.where(counts < 10, 1, -1))
+            poor.append(np.where(counts < 10, 1, 0))
             toxic = [np.diff(np.concatenate([[0], np.cumsum(np.isin(words, x))])[begins]) > 0 for x in _INSULT_HASHES.values()]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").slice(first, last - first), pa.array(np.stack(poor, 1).astype(np.int32).tolist(), pa.list_(pa.int32())),
-                pa.array(np.where(np.stack(toxic, 1), 1, -1).astype(np.int32).tolist(), pa.list_(pa.int32()))], ["id", *_VOTES])
+                pa.array(np.where(np.stack(toxic, 1), 1, 0).astype(np.int32).tolist(), pa.list_(pa.int32()))], ["id", *_VOTES])
 
 
 def _slots(words, hasher, spans, shapes) -> tuple[np.ndarray, np.ndarray]:
