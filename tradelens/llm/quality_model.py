@@ -49,8 +49,7 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
         "id", *[F.concat(c, F.array(F.coalesce(f"{c}_review", F.lit(-1)))).alias(c) for c in _VOTES])
     votes = written(votes, "votes")
     patterns = {c: votes.groupBy(c).count().toPandas() for c in _VOTES}
-    labels = {c: dict(zip(map(tuple, p[c]), posterior(np.array(p[c].tolist()).reshape(len(p), -1), p["count"].to_numpy()), strict=True))
-              for c, p in patterns.items()}
+    labels = {c: dict(zip(map(tuple, p[c]), posterior(p[c].tolist(), p["count"].to_numpy()), strict=True)) for c, p in patterns.items()}
     reviewed = F.greatest(*[F.element_at(c, -1) for c in _VOTES]) >= 0
     sample = (votes.where("id IS NOT NULL").groupBy("id").agg(F.max(reviewed).alias("reviewed"))
               .orderBy(F.desc("reviewed"), F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("id"))
@@ -61,7 +60,7 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
         "kept", (F.col("poor") < 0.5) & (F.col("toxic") < 0.5))
 
 
-def posterior(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posterior(votes: list[list[int]], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Chance that each vote pattern belongs to a bad text.
 
     Votes are 1 (bad), 0 (good) or -1 (abstained). It starts from bad wherever somebody says so,
@@ -69,6 +68,7 @@ def posterior(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.nda
     """
     if not len(votes):
         return np.zeros(0)
+    votes = np.array(votes)
     voted, bad = votes >= 0, votes == 1
     reviewed = votes[:, -1]
     chance = np.where(reviewed >= 0, reviewed, bad.any(axis=1)).astype(float) * 0.98 + 0.01
