@@ -54,8 +54,11 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
     sample = (votes.where("id IS NOT NULL").groupBy("id").agg(F.max(reviewed).alias("reviewed"))
               .orderBy(F.desc("reviewed"), F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("id"))
     examples = (rows.join(F.broadcast(sample), "id").mapInArrow(_features, "id long, slots array<int>")
-                .join(votes.join(F.broadcast(sample), "id", "left_semi").dropDuplicates(["id"]), "id").toPandas())
-    weights = np.stack([train(examples["slots"].tolist(), np.array([labels[c][tuple(v)] for v in examples[c]])) for c in _VOTES])
+                .join(votes.join(F.broadcast(sample), "id", "left_semi").dropDuplicates(["id"]), "id").toArrow())
+    slots = examples["slots"].combine_chunks()
+    row = np.repeat(np.arange(len(slots), dtype=np.int32), slots.value_lengths().to_numpy(zero_copy_only=False))
+    weights = np.stack([train(row, slots.flatten().to_numpy(), np.array([labels[c][tuple(v)] for v in examples[c].to_pylist()]))
+                        for c in _VOTES])
     return rows.mapInArrow(_score(weights, [id_column, "n_words", *_VOTES]), f"{id_column} long, n_words long, poor double, toxic double").withColumn(
         "kept", (F.col("poor") < 0.5) & (F.col("toxic") < 0.5))
 
@@ -83,23 +86,26 @@ def posterior(votes: list[list[int]], counts: np.ndarray, rounds: int = 50) -> n
     return chance
 
 
-def train(slots: list[np.ndarray], labels: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """Logistic weights of the hashed features, the bias last; only telling features get one."""
+def train(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, rounds: int = 300) -> np.ndarray:
+    """Logistic weights of the hashed features, the bias last; only telling features get one.
+
+    Text ``row[i]``, labelled ``labels[row[i]]``, has the feature ``slot[i]``.
+    """
     weights = np.zeros((1 << SLOTS_BITS) + 1, dtype=np.float32)
-    if not len(slots):
+    if not len(labels):
         weights[-1] = -10
         return weights
-    row, slot = np.repeat(np.arange(len(slots)), [len(x) for x in slots]), np.concatenate(slots).astype(np.int64)
     bad, total = np.bincount(slot, labels[row], 1 << SLOTS_BITS), np.bincount(slot, minlength=1 << SLOTS_BITS)
     share = labels.mean()
     odds = np.log((bad + 0.5 * share) / (total - bad + 0.5 * (1 - share))) - np.log(share / (1 - share))
     telling = np.flatnonzero((total >= 5) & (np.abs(odds) > 1.5))
-    number = np.full(1 << SLOTS_BITS, -1)
+    number = np.full(1 << SLOTS_BITS, -1, dtype=np.int32)
     number[telling] = np.arange(len(telling))
-    row, column = row[number[slot] >= 0], number[slot[number[slot] >= 0]]
+    column = number[slot]
+    row, column = row[column >= 0], column[column >= 0]
     own, bias, steps = np.zeros(len(telling)), np.log(share / (1 - share)), np.full(len(telling) + 1, 1e-6)
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, own[column], len(slots)), -30, 30))) - labels
+        error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, own[column], len(labels)), -30, 30))) - labels
         slope = np.append(np.bincount(column, error[row], len(telling)) + 0.1 * own, error.sum())
         steps += slope**2
         change = 0.5 * slope / np.sqrt(steps)
@@ -169,17 +175,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score(weights: np.ndarray, names: list[str]):
     used = np.flatnonzero((weights[:, :-1] != 0).any(axis=0))
-    mask = np.zeros(1 << SLOTS_BITS, dtype=bool)
+    own, bias = weights[:, used], weights[:, -1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask[used] = True
+        number = np.full(1 << SLOTS_BITS, -1)
+        number[used] = np.arange(len(used))
         for batch in batches:
             for first, last, *parts in _parts(batch):
                 row, slot = _slots(*parts)
-                telling = mask[slot]
-                both = np.unique(row[telling] << SLOTS_BITS | slot[telling])
-                row, slot = both >> SLOTS_BITS, both & ((1 << SLOTS_BITS) - 1)
-                odds = [w[-1] + np.bincount(row, w[slot], last - first) for w in weights]
+                column = number[slot]
+                both = np.unique(row[column >= 0] << SLOTS_BITS | column[column >= 0])
+                row, column = both >> SLOTS_BITS, both & ((1 << SLOTS_BITS) - 1)
+                odds = [b + np.bincount(row, w[column], last - first) for w, b in zip(own, bias, strict=True)]
                 counts = np.diff(parts[2][2])
                 poor, toxic = (1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in odds)
                 yield pa.RecordBatch.from_arrays([
@@ -187,6 +194,3 @@ def _score(weights: np.ndarray, names: list[str]):
                     pa.array(np.where(counts == 0, 1.0, poor)), pa.array(toxic)], names)
 
     return score
-
-
-
