@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_store import rows
 from tradelens.functions.money import money_sum
 from tradelens.operators.items import collapse_items
-from tradelens.plans.cube import References, code_summary, trade_cube
+from tradelens.plans.cube import LABELS, code_summary, trade_cube, with_labels
 from tradelens.plans.outliers import iqr_outliers
 from tradelens.plans.rankings import top_importers
 from tradelens.schema import ITEM_KEY
@@ -44,7 +44,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
 
 def test_cube_reconciles_with_items(spark, sf001):
     lines = tax_lines(spark, sf001)
-    cube = trade_cube(code_summary(lines, References.load(spark, sf001)))
+    cube = trade_cube(with_labels(code_summary(lines), sf001, *LABELS))
     totals = cube.agg(F.sum("fob"), F.sum("fob_excluded"), F.sum("items")).first()
     items = (lines.where(F.col("period") >= "201901")
              .groupBy("customs_code", "declaration_id", "item_no")
@@ -92,7 +92,7 @@ def test_cube_series_generalizes_origin_selection(spark, sf0001):
     from tradelens.plans.cube import dashboard_summary
     from tradelens.plans.dashboard import cube_series, origin_series_selection
 
-    summary = dashboard_summary(spark, sf0001)
+    summary = dashboard_summary(spark, sf0001, "origin")
     generic = sorted(tuple(r) for r in cube_series(summary, "origin_group", ["China"]).collect())
     named = sorted(tuple(r)[:3] for r in origin_series_selection(spark, sf0001).collect())
     assert generic == named

@@ -9,8 +9,8 @@ from tests.test_store import BASE, as_set, rows
 from tradelens.schema import REPORT_LINES_SCHEMA
 from tradelens.sinks.history import build_history, read_history
 from tradelens.sources.reports import parse_padded
-from tradelens.streaming.ingest import (ingest_stream, monthly_totals, monthly_totals_stream, read_item_state,
-                                        report_line_stream)
+from tradelens.streaming.ingest import (ingest_landed, monthly_totals, read_item_state, report_line_stream,
+                                        total_landed)
 
 HEADER = "ADU'DEST'ITEM'FECHA'IMPORTADOR'M'UN'CANT'FOB'TOTAL'DIV'ORI'PRO'NCM'COD'MONTO"
 
@@ -31,8 +31,7 @@ def land(spark, landing, idx, data):
 
 
 def run(spark, landing, history, ckpt, staging, rejects):
-    q = ingest_stream(report_line_stream(spark, landing, max_files_per_trigger=1), history, ckpt, staging, rejects)
-    q.awaitTermination()
+    return ingest_landed(report_line_stream(spark, landing, max_files_per_trigger=1), history, ckpt, staging, rejects)
 
 
 def test_restart_late_month_and_split_month(spark, scratch):
@@ -49,11 +48,11 @@ def test_restart_late_month_and_split_month(spark, scratch):
     ]
     land(spark, landing, 0, files[0])
     land(spark, landing, 1, files[1])
-    run(spark, landing, history, ckpt, staging, rejects)
+    assert run(spark, landing, history, ckpt, staging, rejects) == ["202305"]
     land(spark, landing, 2, files[2])
     land(spark, landing, 3, files[3])
-    run(spark, landing, history, ckpt, staging, rejects)      # restart from the checkpoint
-    run(spark, landing, history, ckpt, staging, rejects)      # nothing new: no change
+    assert run(spark, landing, history, ckpt, staging, rejects) == ["202302", "202305"]  # restart from the checkpoint
+    assert run(spark, landing, history, ckpt, staging, rejects) == []                    # nothing new: no change
 
     parsed, _ = parse_padded(spark.createDataFrame(files[0] + files[2] + files[3], REPORT_LINES_SCHEMA))
     expected = as_set(rows(spark, BASE).unionByName(parsed.drop("source_file", "line_no")))
@@ -65,11 +64,9 @@ def test_monthly_totals_stream(spark, scratch):
     landing, items, ckpt = (os.path.join(scratch, n) for n in ("land", "items", "ckpt"))
     t = dt.datetime(2024, 1, 1)
     land(spark, landing, 0, report("a/impo_202305.lst", "202305", ["D1", "D2"], t))
-    q = monthly_totals_stream(report_line_stream(spark, landing, max_files_per_trigger=1), items, ckpt)
-    q.awaitTermination()
+    total_landed(report_line_stream(spark, landing, max_files_per_trigger=1), items, ckpt)
     land(spark, landing, 1, report("b/impo_202305.lst", "202305", ["D2", "D3"], t))
-    q = monthly_totals_stream(report_line_stream(spark, landing, max_files_per_trigger=1), items, ckpt)
-    q.awaitTermination()
+    total_landed(report_line_stream(spark, landing, max_files_per_trigger=1), items, ckpt)
     out = monthly_totals(read_item_state(spark, items)).first()
     assert (out["period"], out["lines"], out["items"], out["fob"]) == ("202305", 8, 3, 30.0)
 
@@ -83,9 +80,8 @@ def test_ingest_from_landed_text_files(spark, scratch):
     lines = report("a/impo_202306.lst", "202306", ["D60", "D61"], t)
     with open(os.path.join(landing, "a", "impo_202306.lst"), "w", encoding="latin-1", newline="") as f:
         f.write("\r\n".join(text for _, _, text, _ in lines) + "\r\n")
-    q = ingest_stream(report_line_stream(spark, landing, "text"), history, os.path.join(scratch, "ckpt"),
-                      os.path.join(scratch, "stage"), os.path.join(scratch, "rej"))
-    q.awaitTermination()
+    ingest_landed(report_line_stream(spark, landing, "text"), history, os.path.join(scratch, "ckpt"),
+                  os.path.join(scratch, "stage"), os.path.join(scratch, "rej"))
     stored = read_history(spark, history)
     new = stored.where("period = '202306'").collect()
     assert len(new) == 4 and {r["declaration_id"] for r in new} == {"D60", "D61"}

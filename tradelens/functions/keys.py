@@ -12,7 +12,7 @@ def _c(col: Column | str) -> Column:
 
 def is_period(col: Column | str) -> Column:
     """True when the text is six digits (month not checked)."""
-    return _c(col).rlike(r"^[0-9]{6}$")
+    return _c(col).rlike(r"^[0-9]{6}\z")
 
 
 def month_date(col: Column | str) -> Column:
@@ -27,12 +27,6 @@ def month_index(col: Column | str) -> Column:
     return F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 5, 2).try_cast("int") - 1
 
 
-def index_to_period(col: Column) -> Column:
-    """Inverse of :func:`month_index`, as ``YYYYMM`` text."""
-    year = F.floor(col / 12).cast("int")
-    month = (col - year * 12 + 1).cast("int")
-    return F.format_string("%04d%02d", year, month)
-
 
 def year_of(col: Column | str) -> Column:
     """First four characters of a period as int (NULL when not a number)."""
@@ -49,11 +43,6 @@ def chapter(col: Column | str = "tariff_code") -> Column:
     return F.substring(_c(col), 1, 2)
 
 
-def chapter_number(col: Column | str = "tariff_code") -> Column:
-    """Chapter as int when the first two characters are digits, else NULL."""
-    ch = chapter(col)
-    return F.when(ch.rlike(r"^[0-9]{2}$"), ch.cast("int"))
-
 
 def tariff6(col: Column | str = "tariff_code") -> Column:
     """Tariff code without dots, cut to six characters."""

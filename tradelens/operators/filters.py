@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.keys import month_index, regime
-from tradelens.functions.names import is_company
 
 _PERIOD_ARG = re.compile(r"^[0-9]{4}(0[1-9]|1[0-2])$")
 
@@ -80,9 +79,6 @@ def tariff_prefix(prefix: str, col: str = "tariff_code") -> Column:
     return F.col(col).startswith(prefix)
 
 
-def filter_tariff_prefix(df: DataFrame, prefix: str) -> DataFrame:
-    return df.where(tariff_prefix(prefix))
-
 
 def search_importer(lines: DataFrame, text: str, prefix: str | None = None) -> DataFrame:
     """Tax lines of importers whose name contains ``text``, optionally within a prefix."""
@@ -92,14 +88,6 @@ def search_importer(lines: DataFrame, text: str, prefix: str | None = None) -> D
     return lines.where(cond)
 
 
-def filter_companies(df: DataFrame, keep: bool = True, col: str = "importer") -> DataFrame:
-    """Privacy filter: keep companies (or, with ``keep=False``, other names).
-
-    A NULL name is in neither side.
-    """
-    test = is_company(col)
-    return df.where(test if keep else ~test)
-
 
 def selection_predicate(importer: str | None = None, tariff: str | None = None,
                         origin_code: str | None = None, customs: Sequence[str] | None = None,

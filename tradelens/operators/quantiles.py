@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.windows import running_total
+
 DEFAULT_ACCURACY = 100_000
 MAX_ACCURACY = 10_000_000
 
@@ -107,3 +109,31 @@ def _select_ranks(values: DataFrame, ranks: list[int], lows: list[float], highs:
         if rank not in found:
             return None
     return found
+
+
+def exact_group_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``col`` for every group of ``keys``, NULL keys grouping together.
+
+    Returns the keys, ``n`` (non-NULL values) and one column per entry of
+    ``probs``. Equal values are counted first; a distributed running total over
+    the sorted counts then gives every value its ranks, so a group of any size
+    spreads over many tasks.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    ranked = running_total(counts, "copies", [F.col(k).asc_nulls_first() for k in keys] + [F.col("v")], "upto")
+    groups = ranked.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.min(F.col("upto") - F.col("copies")).alias("start"), F.sum("copies").alias("n"))
+    placed = ranked.join(groups, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    below = F.col("upto") - F.col("copies") - F.col("start")
+
+    def at(rank):
+        return F.max(F.when((below <= rank) & (rank < below + F.col("copies")), F.col("v")))
+
+    positions = {name: F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
+    found = placed.groupBy(*keys, "n").agg(*[
+        F.struct(at(F.floor(pos)).alias("low"), at(F.ceil(pos)).alias("high")).alias(name)
+        for name, pos in positions.items()])
+    return found.select(*keys, "n", *[
+        (F.col(f"{name}.low") + (F.col(f"{name}.high") - F.col(f"{name}.low")) * (pos - F.floor(pos))).alias(name)
+        for name, pos in positions.items()])

@@ -9,7 +9,8 @@ Build, in Spark terms:
    hundred thousand rows, so everything after it is cheap. It is written
    once as a table in the shared checkpoint folder and read back.
 3. Label the summary by joining the small chapter, sector, country, label,
-   bloc and transport tables directly (small-to-small joins).
+   bloc and transport tables directly (small-to-small joins), as far as the
+   caller asks for those labels.
 4. Mask measures: included FOB and items, the trailing windows anchored on
    the latest month, the base year, and the excluded electricity FOB.
 
@@ -20,8 +21,6 @@ cube groups it once more by its ten labels.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,56 +37,39 @@ CUBE_DIMENSIONS = ["month", "sector", "chapter_name", "chapter", "origin", "map_
 CUBE_MEASURES = ["fob", "items", "fob_last12", "fob_prior12", "fob_base_year", "fob_excluded"]
 
 
-@dataclass
-class References:
-    """The small reference tables the dashboard classifies with."""
-    countries: DataFrame
-    code_labels: DataFrame
-    blocs: DataFrame
-    chapters: DataFrame
-    sectors: DataFrame
-    transport_modes: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "References":
-        return cls(*(read_table(spark, tables_dir, n) for n in
-                     ("countries", "code_labels", "blocs", "chapters", "sectors", "transport_modes")))
+# What a summary can be labelled with, and the reference tables that each needs.
+LABELS = {
+    "product": (with_product_labels, ["chapters", "sectors"], "chapter"),
+    "origin": (with_origin_labels, ["countries", "code_labels", "blocs"], "origin_code"),
+    "transport": (with_transport_labels, ["transport_modes"], "transport_code"),
+}
 
 
-def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_START,
-                 excluded_prefix: str = EXCLUDED_PREFIX, months: int = 12) -> DataFrame:
-    """Dashboard items summed at code grain, with dimensions and window flags.
+def code_summary(lines: DataFrame, since: str = DASHBOARD_START, excluded_prefix: str = EXCLUDED_PREFIX,
+                 months: int = 12) -> DataFrame:
+    """Dashboard items summed at code grain, with window flags.
 
     Columns: period, month, year, month_idx, chapter, excluded, origin_code,
-    transport_code, fob (exact decimal sum), items, the product / origin /
-    transport dimensions, ``country_name`` (the curated name, NULL when not
-    curated), ``in_last`` and ``in_prior``.
+    transport_code, fob (exact decimal sum), items, ``in_last`` and ``in_prior``.
     """
     items = dashboard_items(lines, since, excluded_prefix)
     summary = (items.groupBy("period", "month_idx", chapter("tariff_code").alias("chapter"), "excluded",
                              "origin_code", "transport_code")
                .agg(money_sum("item_fob").alias("fob"), F.count(F.lit(1)).alias("items")))
-    # The summary feeds the dimensions, the latest-month subquery and the
-    # measures. Writing it once as a table in the shared checkpoint folder
+    # The summary feeds the labels, the latest month and the measures. Writing it once as a table in the shared checkpoint folder
     # computes it a single time (an eager RDD checkpoint would compute it
     # twice) and cuts the lineage back to the raw lines.
     spark = lines.sparkSession
     path = work_path(spark, "cube-summary")
     summary.write.parquet(path)
     summary = spark.read.parquet(path)
-    # The summary is small: label it by joining the reference tables directly.
-    # Their codes are unique (one row per chapter, country, label kind and
-    # code, bloc member and mode), so no dedupe shuffle is needed.
-    out = with_product_labels(summary, refs.chapters, refs.sectors, "chapter", dedupe=False)
-    out = with_origin_labels(out, refs.countries, refs.code_labels, refs.blocs, "origin_code", dedupe=False)
-    out = with_transport_labels(out, refs.transport_modes, "transport_code", dedupe=False)
     # The summary is already written, so its latest month is one cheap number.
     latest = summary.agg(F.max("month_idx")).first()[0]
     idx = F.col("month_idx")
     if latest is None:
-        return out.withColumns({"month": month_date("period"), "year": year_of("period"),
+        return summary.withColumns({"month": month_date("period"), "year": year_of("period"),
                                 "in_last": F.lit(False), "in_prior": F.lit(False)})
-    return out.withColumns({
+    return summary.withColumns({
         "month": month_date("period"),
         "year": year_of("period"),
         "in_last": idx.between(latest - (months - 1), latest),
@@ -95,9 +77,20 @@ def code_summary(lines: DataFrame, refs: References, since: str = DASHBOARD_STAR
     })
 
 
-def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Code-grain summary built from the tables in ``tables_dir``."""
-    return code_summary(tax_lines(spark, tables_dir), References.load(spark, tables_dir))
+def with_labels(summary: DataFrame, tables_dir: str, *labels: str) -> DataFrame:
+    """Add the dimensions of the named ``LABELS`` to a code-grain summary.
+
+    The reference tables hold each code once, so they are joined as they are.
+    """
+    for label in labels:
+        add, tables, code = LABELS[label]
+        summary = add(summary, *(read_table(summary.sparkSession, tables_dir, t) for t in tables), code, dedupe=False)
+    return summary
+
+
+def dashboard_summary(spark: SparkSession, tables_dir: str, *labels: str) -> DataFrame:
+    """Code-grain summary built from the tables in ``tables_dir``, with the named labels."""
+    return with_labels(code_summary(tax_lines(spark, tables_dir)), tables_dir, *labels)
 
 
 def trade_cube(summary: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
@@ -124,7 +117,7 @@ def trade_cube(summary: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
 
 def trade_cube_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's summary table, ordered by its dimensions."""
-    return trade_cube(dashboard_summary(spark, tables_dir)).orderBy(*[F.col(c).asc_nulls_first()
+    return trade_cube(dashboard_summary(spark, tables_dir, *LABELS)).orderBy(*[F.col(c).asc_nulls_first()
                                                                        for c in CUBE_DIMENSIONS])
 
 
@@ -176,6 +169,5 @@ def cube_audit_figures(lines: DataFrame, summary: DataFrame, cube: DataFrame,
 
 def cube_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit figures of the dashboard cube, one metric per row."""
-    lines = tax_lines(spark, tables_dir)
-    summary = code_summary(lines, References.load(spark, tables_dir))
-    return cube_audit_figures(lines, summary, trade_cube(summary))
+    summary = dashboard_summary(spark, tables_dir, *LABELS)
+    return cube_audit_figures(tax_lines(spark, tables_dir), summary, trade_cube(summary))

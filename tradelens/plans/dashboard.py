@@ -68,14 +68,14 @@ def trailing_growth_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trailing_growth_by_chapter(spark: SparkSession, tables_dir: str, min_value: float = 1e7) -> DataFrame:
     """Chapters whose last-12 imports reach ``min_value``, ordered by growth."""
-    out = trailing_growth(dashboard_summary(spark, tables_dir), ["chapter_name"])
+    out = trailing_growth(dashboard_summary(spark, tables_dir, "product"), ["chapter_name"])
     return out.where(F.col("fob_last12") >= min_value).orderBy(F.col("growth").desc_nulls_last(), "chapter_name")
 
 
 def value_per_item_by_transport_group(spark: SparkSession, tables_dir: str,
                                       hidden: Sequence[str] = (PIPELINE_GROUP,)) -> DataFrame:
     """Average last-12 value per item by transport group, pipelines left out."""
-    s = dashboard_summary(spark, tables_dir).where(last12() & ~F.col("transport_group").isin(list(hidden)))
+    s = dashboard_summary(spark, tables_dir, "transport").where(last12() & ~F.col("transport_group").isin(list(hidden)))
     agg = s.groupBy("transport_group").agg(F.sum("fob").alias("fob"), F.sum("items").alias("items"))
     return agg.select("transport_group", to_double("fob").alias("fob_last12"), F.col("items").cast("long"),
                       ratio(F.col("fob"), F.col("items")).alias("value_per_item"))
@@ -121,7 +121,7 @@ def cube_series(summary: DataFrame, by: str, members: Sequence[str], measure: st
 
 def origin_series_selection(spark: SparkSession, tables_dir: str, groups: Sequence[str] = ("China",)) -> DataFrame:
     """Monthly FOB and items of the selected origin groups, labelled by the member when only one contributes."""
-    s = dashboard_summary(spark, tables_dir).where(included() & F.col("origin_group").isin(list(groups)))
+    s = dashboard_summary(spark, tables_dir, "origin").where(included() & F.col("origin_group").isin(list(groups)))
     agg = s.groupBy("period").agg(F.sum("fob").alias("fob"), F.sum("items").alias("items"),
                                   F.count_distinct("origin_group").alias("n"), F.min("origin_group").alias("g"))
     return agg.select("period", F.when(F.col("n") == 1, F.col("g")).otherwise(F.lit("all")).alias("selection"),
@@ -145,29 +145,29 @@ def moving_average_12(spark: SparkSession, tables_dir: str, n: int = 12) -> Data
     return monthly.select("period", to_double("fob").alias("fob"), to_double(F.avg("fob").over(w)).alias("ma12"))
 
 
-def _last12_share(spark: SparkSession, tables_dir: str, by: Sequence[str]) -> DataFrame:
-    s = dashboard_summary(spark, tables_dir).where(last12())
+def _last12_share(spark: SparkSession, tables_dir: str, label: str, by: Sequence[str]) -> DataFrame:
+    s = dashboard_summary(spark, tables_dir, label).where(last12())
     agg = s.groupBy(*by).agg(F.sum("fob").alias("fob"))
     return share_of_total(agg)
 
 
 def top_sectors_share(spark: SparkSession, tables_dir: str, n: int = 7) -> DataFrame:
     """Top sectors by last-12 imports with their share of the total."""
-    shares = _last12_share(spark, tables_dir, ["sector"])
+    shares = _last12_share(spark, tables_dir, "product", ["sector"])
     return top_n(shares, "fob", n, ["sector"]).select(
         "rank", "sector", to_double("fob").alias("fob_last12"), "share")
 
 
 def top_origins_share(spark: SparkSession, tables_dir: str, n: int = 12) -> DataFrame:
     """Top origin countries by last-12 imports with their share of the total."""
-    shares = _last12_share(spark, tables_dir, ["origin"])
+    shares = _last12_share(spark, tables_dir, "origin", ["origin"])
     return top_n(shares, "fob", n, ["origin"]).select(
         "rank", "origin", to_double("fob").alias("fob_last12"), "share")
 
 
 def transport_share_last12(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transport group's last-12 imports and share of the total, largest first."""
-    shares = _last12_share(spark, tables_dir, ["transport_group"])
+    shares = _last12_share(spark, tables_dir, "transport", ["transport_group"])
     # One row per transport group: a handful of rows, ranked in one window.
     rank = F.row_number().over(Window.orderBy(F.col("fob").desc(), "transport_group")).cast("int")
     return shares.select(rank.alias("rank"), "transport_group", to_double("fob").alias("fob_last12"), "share")
@@ -176,19 +176,19 @@ def transport_share_last12(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_series_selection(spark: SparkSession, tables_dir: str,
                             sectors: Sequence[str] = ("Química",)) -> DataFrame:
     """Monthly FOB of the selected sectors, labelled by the sector when only one contributes."""
-    return cube_series(dashboard_summary(spark, tables_dir), "sector", sectors)
+    return cube_series(dashboard_summary(spark, tables_dir, "product"), "sector", sectors)
 
 
 def map_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-12 share per mappable country; unmapped FOB stays in the denominator."""
-    shares = _last12_share(spark, tables_dir, ["map_name"])
+    shares = _last12_share(spark, tables_dir, "origin", ["map_name"])
     return shares.where(F.col("map_name").isNotNull()).select(
         "map_name", to_double("fob").alias("fob_last12"), "share")
 
 
 def product_map_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-12 share per sector and chapter name for the product treemap."""
-    shares = _last12_share(spark, tables_dir, ["sector", "chapter_name"])
+    shares = _last12_share(spark, tables_dir, "product", ["sector", "chapter_name"])
     return shares.select("sector", "chapter_name", to_double("fob").alias("fob_last12"), "share")
 
 
@@ -200,7 +200,7 @@ def share_matrix(summary: DataFrame, row: str, col: str) -> DataFrame:
 
 def sector_origin_group_matrix(spark: SparkSession, tables_dir: str, top_rows: int = 10) -> DataFrame:
     """For the top sectors by last-12 imports, each origin group's share of the sector."""
-    s = dashboard_summary(spark, tables_dir)
+    s = dashboard_summary(spark, tables_dir, "product", "origin")
     sectors = s.where(last12()).groupBy("sector").agg(F.sum("fob").alias("fob"))
     top = top_n(sectors, "fob", top_rows, ["sector"]).select("sector")
     matrix = share_matrix(s, "sector", "origin_group")
@@ -210,7 +210,7 @@ def sector_origin_group_matrix(spark: SparkSession, tables_dir: str, top_rows: i
 
 def region_transport_matrix(spark: SparkSession, tables_dir: str, hidden_region: str = OTHER) -> DataFrame:
     """Each transport group's share of every origin region's last-12 imports."""
-    matrix = share_matrix(dashboard_summary(spark, tables_dir), "region", "transport_group")
+    matrix = share_matrix(dashboard_summary(spark, tables_dir, "origin", "transport"), "region", "transport_group")
     return matrix.where(F.col("region") != hidden_region).select(
         "region", "transport_group", to_double("fob").alias("fob_last12"), "share")
 
@@ -228,13 +228,13 @@ def annual_share(summary: DataFrame, by: str, hidden: Sequence[str] = ()) -> Dat
 
 def transport_group_annual_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transport group's share of every year's imports."""
-    return annual_share(dashboard_summary(spark, tables_dir), "transport_group")
+    return annual_share(dashboard_summary(spark, tables_dir, "transport"), "transport_group")
 
 
 def origin_group_annual_share(spark: SparkSession, tables_dir: str,
                               hidden: Sequence[str] = (SPECIAL_AREAS, REST_OF_WORLD)) -> DataFrame:
     """Yearly share of the main origin groups; hidden groups still count in the total."""
-    return annual_share(dashboard_summary(spark, tables_dir), "origin_group", hidden)
+    return annual_share(dashboard_summary(spark, tables_dir, "origin"), "origin_group", hidden)
 
 
 def share_shift(summary: DataFrame, by: str = "origin", n: int = 14, base_year: int = BASE_YEAR) -> DataFrame:
@@ -260,12 +260,12 @@ def share_shift(summary: DataFrame, by: str = "origin", n: int = 14, base_year:
 
 def share_shift_winners_losers(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
     """Origins whose share of imports moved most between 2019 and the last 12 months."""
-    return share_shift(dashboard_summary(spark, tables_dir), "origin", n)
+    return share_shift(dashboard_summary(spark, tables_dir, "origin"), "origin", n)
 
 
 def sector_share_within_origin(spark: SparkSession, tables_dir: str, origin: str = "China") -> DataFrame:
     """For one curated origin country, each sector's share of its last-12 imports, ranked."""
-    s = dashboard_summary(spark, tables_dir).where(last12() & (F.col("country_name") == origin))
+    s = dashboard_summary(spark, tables_dir, "product", "origin").where(last12() & (F.col("country_name") == origin))
     shares = share_of_total(s.groupBy("sector").agg(F.sum("fob").alias("fob")))
     w = Window.orderBy(F.col("fob").desc(), "sector")
     return shares.select(F.row_number().over(w).cast("int").alias("rank"), "sector",

@@ -2,29 +2,30 @@
 
 Landed report files are read with Structured Streaming; the file source's
 checkpoint records which files were processed, so each file is read once
-across restarts. Each micro-batch is parsed (padded mode) inside
-``foreachBatch`` and written idempotently:
-
-1. the batch's rows for months the history did not already hold are written
-   to a staging table partitioned by (period, batch_id) with dynamic partition
-   overwrite, so a replayed batch replaces its own output;
-2. every month touched by the batch is then republished into the history
-   from all of its staged batches, again with dynamic partition overwrite.
-
-A month whose files land in several batches therefore ends up with all its
-files, a late month (older than the newest stored one) is still loaded, and
-a month that was in the history before the stream started is never touched.
-Over-long lines go to a rejects table keyed the same way.
+across restarts. A run takes every file that has landed and works in two steps:
+
+1. each micro-batch is parsed (padded mode) and staged by (period, batch), so a
+   replayed batch replaces its own output; over-long lines go to a rejects table
+   keyed by batch;
+2. after the last batch, every month with newly staged rows is published to the
+   history from all of its staged batches, in one step for all months.
+
+So a reader never meets a month with only some of its landed files, a file that
+lands in a later run is merged into its month, and a month that came into the
+history by another way is never touched. A run that stops between the two
+steps is completed by the next one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, REPORT_LINES_SCHEMA
-from tradelens.sinks.history import path_exists, stored_periods, write_months
+from tradelens.sinks.history import path_exists, published_months, write_months
 from tradelens.sources.reports import parse_padded
 
 
@@ -52,100 +53,79 @@ def report_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
 
 
 STAGING_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
-ITEM_STATE_SCHEMA = "period string, declaration_id string, item_no int, item_fob double, lines long"
-
-
-class HistoryIngest:
-    """``foreachBatch`` writer that appends newly landed months to a history store."""
-
-    def __init__(self, history: str, staging: str, rejects: str):
-        self.history, self.staging, self.rejects = history, staging, rejects
-        self.original: set[str] | None = None
-
-    def _original_months(self, spark: SparkSession) -> set[str]:
-        # Months the history held before this stream wrote anything: stored
-        # months the staging table does not own.
-        stored = {r["period"] for r in stored_periods(spark, self.history).collect()}
-        owned = set()
-        if path_exists(spark, self.staging):
-            staged = spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
-            owned = {r["period"] for r in staged.select("period").distinct().collect()}
-        return stored - owned
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.original is None:
-            self.original = self._original_months(spark)
-        rows, rejects = parse_padded(batch)
-        months = {r["period"] for r in rows.select("period").distinct().collect() if r["period"]}
-        new = sorted(months - self.original)
-        if new:
-            staged = rows.where(F.col("period").isin(new)).select(*HISTORY_COLUMNS) \
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("period", "batch_id").parquet(self.staging))
-            staged = spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
-            merged = staged.where(F.col("period").isin(new)).select(*HISTORY_COLUMNS)
-            write_months(merged, self.history)
-        (rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.rejects))
-
-
-def ingest_stream(lines: DataFrame, history: str, checkpoint: str, staging: str, rejects: str,
-                  available_now: bool = True):
-    """Start the ingest query over a streaming DataFrame of landed lines.
-
-    With ``available_now`` the query processes every landed file and stops;
-    otherwise it keeps running and picks up new arrivals. Returns the query.
+ITEM_SCHEMA = "period string, declaration_id string, item_no int, item_fob double, lines long, batch_id long"
+ITEM = ["period", "declaration_id", "item_no"]
+
+
+def _stage(rows: DataFrame, batch_id: int, path: str, *folders: str) -> None:
+    """Write a micro-batch under its own number, so that a replay replaces it."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*folders, "batch_id").parquet(path))
+
+
+def _run(lines: DataFrame, handle, checkpoint: str) -> None:
+    """Process every landed file that the checkpoint does not know yet, then stop."""
+    (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def publish_staged(spark: SparkSession, history: str, staging: str) -> list[str]:
+    """Publish the staged months that the history lacks or holds without their newest batch.
+
+    The version a month was published under names the last batch staged then, so a month
+    loaded by another job, or already complete, is left as it is. Returns the months.
+    """
+    if not path_exists(spark, staging):
+        return []
+    staged = spark.read.schema(STAGING_SCHEMA).parquet(staging).where(F.col("period").isNotNull())
+    newest = {r["period"]: r["last"] for r in staged.groupBy("period").agg(F.max("batch_id").alias("last")).collect()}
+    stored = published_months(spark, history)
+
+    def due(month: str) -> bool:
+        version = stored.get(f"period={month}")
+        by_stream = re.match(r"version=stream-(\d+)-", version or "")
+        return version is None or (by_stream is not None and int(by_stream[1]) < newest[month])
+
+    months = sorted(m for m in newest if due(m))
+    if months:
+        write_months(staged.where(F.col("period").isin(months)), history, origin=f"stream-{max(newest.values())}")
+    return months
+
+
+def ingest_landed(lines: DataFrame, history: str, checkpoint: str, staging: str, rejects: str) -> list[str]:
+    """Take all newly landed files of the stream ``lines`` into the history.
+
+    Run it on a schedule or when a release lands; ``checkpoint`` and ``staging``
+    belong together and are kept between runs. Returns the months published.
     """
-    writer = (lines.writeStream.foreachBatch(HistoryIngest(history, staging, rejects))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        rows, long_lines = parse_padded(batch)
+        _stage(rows.select(*HISTORY_COLUMNS), batch_id, staging, "period")
+        _stage(long_lines, batch_id, rejects)
 
+    _run(lines, stage, checkpoint)
+    return publish_staged(lines.sparkSession, history, staging)
 
-def monthly_totals_stream(lines: DataFrame, items_path: str, checkpoint: str, available_now: bool = True):
-    """Keep per-item running state of landed reports and publish it per month.
 
-    A streaming aggregation on (period, declaration, item) holds each item's
-    smallest value and line count in the checkpointed state store. Each batch
-    emits the items it changed (update mode); ``foreachBatch`` rewrites only
-    the months those items belong to, merging the new item values in, so a
-    replayed batch yields the same table. Returns the query.
+def total_landed(lines: DataFrame, items: str, checkpoint: str) -> None:
+    """Add all newly landed files of the stream ``lines`` to the item table at ``items``.
+
+    Each micro-batch adds its own items, smallest value and line count; ``read_item_state``
+    merges them. No state is kept in the stream, however many months have passed.
     """
-    rows, _ = parse_padded(lines)
-    items = rows.groupBy("period", "declaration_id", "item_no").agg(
-        F.min("item_fob").alias("item_fob"), F.count(F.lit(1)).alias("lines"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        months = [r["period"] for r in batch.select("period").distinct().collect()]
-        if not months:
-            return
-        keys = ["period", "declaration_id", "item_no"]
-        current = batch.select(*keys, "item_fob", "lines")
-        if path_exists(spark, items_path):
-            stored = spark.read.schema(ITEM_STATE_SCHEMA).parquet(items_path).where(F.col("period").isin(months))
-            kept = stored.join(current.select(*keys), [stored[k].eqNullSafe(current[k]) for k in keys], "left_anti")
-            current = kept.select(*keys, "item_fob", "lines").unionByName(current)
-        # The merged months go to a side table first: Spark cannot overwrite
-        # the partitions it is reading in the same job.
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(items_path + "__next"))
-        fresh = spark.read.schema(ITEM_STATE_SCHEMA).parquet(items_path + "__next").where(F.col("period").isin(months))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(items_path))
-
-    writer = (items.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_item_state(spark: SparkSession, items_path: str) -> DataFrame:
-    """The per-item table kept by :func:`monthly_totals_stream`."""
-    return spark.read.schema(ITEM_STATE_SCHEMA).parquet(items_path)
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        rows, _ = parse_padded(batch)
+        per_item = rows.groupBy(*ITEM).agg(F.min("item_fob").alias("item_fob"), F.count(F.lit(1)).alias("lines"))
+        _stage(per_item, batch_id, items)
+
+    _run(lines, stage, checkpoint)
+
+
+def read_item_state(spark: SparkSession, items: str) -> DataFrame:
+    """One row per item landed so far: smallest value and line count over all batches."""
+    return spark.read.schema(ITEM_SCHEMA).parquet(items).groupBy(*ITEM).agg(
+        F.min("item_fob").alias("item_fob"), F.sum("lines").alias("lines"))
 
 
 def monthly_totals(items: DataFrame) -> DataFrame:
