@@ -4,6 +4,7 @@ Several labellers vote on each text or abstain: rules on its shape, word lists,
 of those texts that have one. Expectation maximisation estimates how often each labeller fires on good
 and on bad texts, from the counts of all vote patterns. The posterior labels of a bounded
 sample then train a linear scorer on hashed words, word beginnings and shape, which rates every text.
+Texts without a review have their own places in the sample, so the scorer also learns what only the other labellers flag.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tradelens.llm import scan
 from tradelens.llm.storage import written
 
-#: Texts that train the scorer, those with a review first.
+#: Most texts with a review, and most without one, that train the scorer.
 TRAINING_ROWS = 10_000
 #: Slots of the hashed weights, and the characters of a word's beginning.
 SLOTS_BITS, BEGINNING = 20, 5
@@ -51,8 +52,9 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
     patterns = {c: votes.groupBy(c).count().toPandas() for c in _VOTES}
     labels = {c: dict(zip(map(tuple, p[c]), posterior(p[c].tolist(), p["count"].to_numpy()), strict=True)) for c, p in patterns.items()}
     reviewed = F.greatest(*[F.element_at(c, -1) for c in _VOTES]) >= 0
-    sample = (votes.where("id IS NOT NULL").groupBy("id").agg(F.max(reviewed).alias("reviewed"))
-              .orderBy(F.desc("reviewed"), F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("id"))
+    texts = votes.where("id IS NOT NULL").groupBy("id").agg(F.max(reviewed).alias("reviewed"))
+    with_review, without = (texts.where(F.col("reviewed") == x).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS) for x in (True, False))
+    sample = with_review.union(without).select("id")
     examples = (rows.join(F.broadcast(sample), "id").mapInArrow(_features, "id long, slots array<int>")
                 .join(votes.join(F.broadcast(sample), "id", "left_semi").dropDuplicates(["id"]), "id").toArrow())
     slots = examples["slots"].combine_chunks()
