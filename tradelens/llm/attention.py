@@ -41,41 +41,55 @@ def log_chances(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.
     return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
+class Learner:
+    """Fits weights with Adam."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self._steps = weights, 0
+        self._mean, self._square = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
+
+    def step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self._steps += 1
+        for name, slope in slopes.items():
+            self._mean[name] = 0.9 * self._mean[name] + 0.1 * slope
+            self._square[name] = 0.99 * self._square[name] + 0.01 * slope**2
+            change = self._mean[name] / (1 - 0.9**self._steps) / (np.sqrt(self._square[name] / (1 - 0.99**self._steps)) + 1e-8)
+            self.weights[name] = self.weights[name] - (rate * change).astype(np.float32)
+
+
 def train(inputs: np.ndarray, targets: np.ndarray, classes: int, steps: int = 400, batch: int = 256) -> dict[str, np.ndarray]:
-    """Weights fitted with Adam to windows of inputs and the classes that follow."""
-    weights = start_weights(classes)
-    if not len(inputs):
-        return weights
-    mean, square = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
+    """Weights fitted to windows of inputs and the classes that follow, -1 where none is to be learnt."""
+    learner = Learner(start_weights(classes))
     draw = np.random.Generator(np.random.PCG64(12))
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if len(inputs) else 1):
         own = draw.integers(0, len(inputs), batch)
-        for name, slope in _slopes(weights, inputs[own], targets[own]).items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            square[name] = 0.99 * square[name] + 0.01 * slope**2
-            rate = 0.02 * min(1, 2 * (1 - step / steps) + 0.05)
-            weights[name] -= (rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return weights
+        count = (targets[own] >= 0).sum()
+        learner.step({k: x / count for k, x in slopes(learner.weights, inputs[own], targets[own]).items()},
+                     0.02 * min(1, 2 * (1 - step / steps) + 0.05))
+    return learner.weights
 
 
-def _slopes(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+def slopes(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    """How the summed loss over all targets but -1 changes with each weight."""
     x, q, k, v, attention, hidden = _hidden(weights, inputs)
-    logits = hidden @ weights["out"] + weights["bias"]
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
-    rows, places = np.indices(targets.shape)
-    error[rows, places, targets] -= 1
-    error /= targets.size
+    learnt = targets >= 0
+    own = hidden[learnt]
+    error = own @ weights["out"]
+    error += weights["bias"]
+    error -= error.max(axis=1, keepdims=True)
+    np.exp(error, out=error)
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(error)), targets[learnt]] -= 1
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_hidden = error @ weights["out"].T
+    d_hidden = np.zeros_like(hidden)
+    d_hidden[learnt] = error @ weights["out"].T
     d_attention = d_hidden @ v.transpose(0, 2, 1)
     d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(SIZE**-0.5)
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_hidden
     d_x = d_hidden + d_q @ weights["query"].T + d_k @ weights["key"].T + d_v @ weights["value"].T
-    embed = np.zeros_like(weights["embed"])
-    np.add.at(embed, inputs.reshape(-1), flat(d_x))
-    return {"embed": embed, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
-            "value": flat(x).T @ flat(d_v), "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(axis=0)}
+    chosen = (inputs.reshape(-1) == np.arange(len(weights["embed"]))[:, None]).astype(np.float32)
+    return {"embed": chosen @ flat(d_x), "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
+            "value": flat(x).T @ flat(d_v), "out": own.T @ error, "bias": error.sum(axis=0)}
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
