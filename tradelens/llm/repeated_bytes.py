@@ -8,6 +8,8 @@ This is suffix sorting bounded to a fixed depth, with a difference cover:
    and those that occur once rule out the positions before them.
 2. The remaining suffixes are named by their first ``length`` bytes, sorted, and compared
    with their neighbours. As the depth is fixed, names need no recursion.
+3. Suffixes whose names occur again get a second, independent 64-bit name, and count as
+   repeated only if that one occurs again too: shortened names agree by chance in a large corpus.
 
 Names travel sorted and packed, in about 4 bytes each; the answers are bits in the same order.
 """
@@ -53,7 +55,11 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, id_column: st
                      .mapInArrow(_blocks, _BLOCK), "suspect-blocks")
     repeated = (blocks.mapInArrow(_name_suffixes(length, bits), "part int, block long, keys binary")
                 .groupBy("part").applyInArrow(_repeated, "block long, part int, flags binary"))
-    runs = written(blocks.groupBy("block").cogroup(written(repeated, "repeated").groupBy("block"))
+    repeated = written(repeated, "repeated")
+    confirmed = (blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_name_again(length, bits), "part int, block long, keys binary")
+                 .groupBy("part").applyInArrow(_confirmed, "block long, part int, confirmed binary"))
+    flags = written(repeated.join(confirmed, ["block", "part"], "left"), "confirmed")
+    runs = written(blocks.groupBy("block").cogroup(flags.groupBy("block"))
                    .applyInArrow(_runs(length, bits), "key long, removed array<struct<start:long,end:long>>, kept string"), "runs")
     copies = long.groupBy("key").agg((F.count("*") > 1).alias("copied"))
     found = copies.join(runs, "key", "left").where("copied OR kept IS NOT NULL")
@@ -215,16 +221,57 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "part": table["part"], "flags": pa.array(flags, pa.binary())})
 
 
+def _flagged(table, row: int, repeated: pa.Table, length: int, bits: int) -> tuple[np.ndarray, ...]:
+    """Text, row ends, and by part and second name: the places whose names occur again, their parts and second names."""
+    text, ends, places, names = _suffix_names(table, row, length, bits)
+    order = np.argsort(names)
+    counts = np.bincount((names >> np.uint64(48)).astype(np.int64), minlength=1 << bits)
+    flags = dict(zip(repeated["part"].to_pylist(), repeated["flags"].to_pylist(), strict=True))
+    found = [np.unpackbits(np.frombuffer(flags[i], dtype=np.uint8), count=counts[i]) for i in np.flatnonzero(counts)]
+    chosen = np.sort(order[np.concatenate(found).astype(bool)]) if found else order
+    places, parts = places[chosen], (names[chosen] >> np.uint64(48)).astype(np.int64)
+    offsets, second = np.insert(ends, 0, 0), np.zeros(len(places), dtype=np.uint64)
+    for start, stop in scan.chunks(offsets):
+        own = slice(*np.searchsorted(places, [offsets[start], offsets[stop]]))
+        at = places[own] - offsets[start]
+        second[own] = scan.SpanHasher(_OTHER_BYTES[text[offsets[start] : offsets[stop]]]).hash(at, at + length)
+    order = np.lexsort((second, parts))
+    return text, ends, places[order], parts[order], second[order]
+
+
+#: Every byte as another one, which makes the hashes of a text independent of its first ones.
+_OTHER_BYTES = (np.arange(256) * 167 + 13).astype(np.uint8)
+
+
+def _name_again(length: int, bits: int):
+    def name(blocks: pa.Table, repeated: pa.Table) -> pa.Table:
+        rows = []
+        for row in range(len(blocks)):
+            *_, parts, second = _flagged(blocks, row, repeated, length, bits)
+            found, first = np.unique(parts, return_index=True)
+            rows += [(i, blocks["block"][row].as_py(), x.tobytes()) for i, x in zip(found.tolist(), np.split(second, first[1:]), strict=False)]
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.binary()))], ["part", "block", "keys"])
+
+    return name
+
+
+def _confirmed(table: pa.Table) -> pa.Table:
+    """One bit for each second name of each block: whether it occurs again."""
+    names = [np.frombuffer(x.as_buffer(), dtype="<u8") for x in table["keys"]]
+    repeated = _is_repeated(np.concatenate(names))
+    flags = [np.packbits(_among(x, repeated)).tobytes() for x in names]
+    return pa.table({"block": table["block"], "part": table["part"], "confirmed": pa.array(flags, pa.binary())})
+
+
 def _runs(length: int, bits: int):
     def runs(blocks: pa.Table, repeated: pa.Table) -> pa.Table:
         keys, removed, kept = [], [], []
         for row in range(len(blocks)):
-            text, ends, places, names = _suffix_names(blocks, row, length, bits)
-            order = np.argsort(names)
-            counts = np.bincount((names >> np.uint64(48)).astype(np.int64), minlength=1 << bits)
-            flags = dict(zip(repeated["part"].to_pylist(), repeated["flags"].to_pylist(), strict=True))
+            text, ends, places, parts, _ = _flagged(blocks, row, repeated, length, bits)
+            counts = np.bincount(parts, minlength=1 << bits)
+            flags = dict(zip(repeated["part"].to_pylist(), repeated["confirmed"].to_pylist(), strict=True))
             found = [np.unpackbits(np.frombuffer(flags[i], dtype=np.uint8), count=counts[i]) for i in np.flatnonzero(counts)]
-            starts = np.sort(places[order[np.concatenate(found).astype(bool)]]) if found else places
+            starts = np.sort(places[np.concatenate(found).astype(bool)]) if found else places
             # strings that overlap or touch, in one document, are one run
             fresh = np.ones(len(starts), dtype=bool)
             owner = np.searchsorted(ends, starts, side="right")
