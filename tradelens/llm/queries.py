@@ -1,13 +1,16 @@
-"""Ready-made jobs over the tables documents, pages, benchmark, labels and conversations."""
+"""Ready-made jobs over the tables documents, embeddings, pages, benchmark, labels and conversations."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import archives, chat, decontamination, lm_scoring, ngram_join, packing, personal_data, quality_model, quality_rules, repeated_bytes
+from tradelens.llm import (archives, chat, decontamination, filter_audit, lm_scoring, mixing, ngram_join, packing, personal_data, quality_model,
+                           quality_rules, repeated_bytes, vector_codes)
+from tradelens.llm.storage import written
 from tradelens.session import work_path
 
 
@@ -90,3 +93,23 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = lm_scoring.scored_texts(documents, ~held_out, _ranks())
     return scores.withColumn("held_out", ~F.col("trained")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    return filter_audit.audited_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of half as many words again takes."""
+    return mixing.mixed_documents(_table(spark, tables_dir, "documents"))
+
+
+def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as 16 codes, with its error and that of its label."""
+    coded, books = vector_codes.coded_vectors(_table(spark, tables_dir, "embeddings"))
+    coded = written(coded, "coded-vectors")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.flat).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
