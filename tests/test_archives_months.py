@@ -9,7 +9,8 @@ import pytest
 
 from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_members
-from tradelens.sinks.history import append_periods
+from tradelens.sinks.archive_updates import load_archives
+from tradelens.sinks.history import append_periods, build_history, read_history
 from tradelens.sources.archives import archive_status, read_archive_reports
 from tradelens.sources.reports import parse_padded
 from tradelens.sources.tables import scan_months
@@ -44,9 +45,36 @@ def test_read_archive_reports(spark, scratch):
     assert parsed.count() == 1 and row["period"] == "202301" and row["item_fob"] == 10.0 and row["tax_amount"] == 1.0
 
 
+def test_archives_go_into_the_history_once(spark, scratch):
+    # Made-up archives: report names without a separator, an over-long line, an empty report, a damaged one, and a month sent twice.
+    line = lambda n, name="ALFA SA": f"001'N{n}'  1'202401'{name}'8'07'1'10.00'10.00'DOL'310'310'8504.40.10'010'1.00\n"
+    reports = {"202302": "".join(map(line, range(3))) + line(9, "D'ELTA SA"), "202306": "H'H\n\n0 rows selected.\n",
+               "202301": line(1), "202304": "".join(map(line, range(4000))), "202305": line(5)}
+    folder = os.path.join(scratch, "archives")
+    os.makedirs(os.path.join(folder, "again"))
+    for month, text in reports.items():
+        write_zip(os.path.join(folder, f"{month}.zip"), {f"impo{month}.lst": text})
+    write_zip(os.path.join(folder, "again", "202305.zip"), {"IMPO-2023-05.txt": line(6) + line(7)})
+    with open(os.path.join(folder, "202304.zip"), "r+b") as f:
+        f.seek(600)
+        f.write(bytes(50))
+    paths = spark.createDataFrame([(os.path.join(root, n),) for root, _, names in os.walk(folder) for n in names], "path string")
+    store, rejects = os.path.join(scratch, "store"), os.path.join(scratch, "rejects")
+    build_history(rows(spark, BASE), store)
+    before = read_history(spark, store).count()
+
+    outcome = lambda: {(r["archive_name"], r["status"], r["lines_loaded"], r["lines_rejected"], r["history_lines"]) for r in load_archives(paths, store, rejects).collect()}
+    held = sum(r[0] == "202301" for r in BASE)
+    assert outcome() == {("202302.zip", "loaded", 3, 1, 3), ("202306.zip", "empty", 0, 0, 0), ("202301.zip", "stored", 0, 0, held),
+                         ("202304.zip", "invalid", 0, 0, 0), ("202305.zip", "loaded", 2, 0, 2), ("202305.zip", "repeated", 0, 0, 2)}
+    assert read_history(spark, store).count() == before + 5 and spark.read.parquet(rejects).count() == 1
+    assert {status for _, status, *_ in outcome()} == {"stored", "empty", "invalid"}
+    assert read_history(spark, store).count() == before + 5 and spark.read.parquet(rejects).count() == 1
+
+
 def test_missing_archive_fails(spark, scratch):
     paths = spark.createDataFrame([(os.path.join(scratch, "202302.zip"),)], "path string")
-    with pytest.raises(Exception, match="No such file"):
+    with pytest.raises(Exception, match="does not exist"):
         read_archive_reports(paths).collect()
 
 

@@ -1,20 +1,21 @@
-"""Pick the import report inside each monthly download archive.
+"""Find and read the import report inside each monthly download archive.
 
 Archives are listed as (archive_name, member_name, member_bytes, archive_ok)
 rows, one per member, so the choice is a grouped aggregate per archive and
-never opens an archive on the driver.
+never opens an archive on the driver. Spark's own file reader fetches the archives, so they
+can lie on any storage that Spark reads; tasks unpack them in memory.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import itertools
-import os
 import zipfile
+import zlib
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.sources.reports import base_name
@@ -46,26 +47,28 @@ def member_selection(entries: DataFrame) -> DataFrame:
                       F.when(status == "report", F.col("report")).alias("member"))
 
 
-LINES_SCHEMA = "source_file string, line_no long, line string, landed_at timestamp"
-ENTRIES_SCHEMA = "path string, archive_name string, member_name string, member_bytes long, archive_ok boolean"
+LINES_SCHEMA = "source_file string, period string, line_no long, line string, landed_at timestamp"
+ENTRIES_SCHEMA = "archive_name string, member_name string, member_bytes long, archive_ok boolean"
 BATCH_LINES = 50_000
+#: What a damaged archive or member raises while it is read.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
 
 
-def _list_archives(batches):
-    for frame in batches:
-        rows = []
-        for path in frame["path"]:
-            name = os.path.basename(path)
-            try:
-                with zipfile.ZipFile(path) as archive:
-                    rows += [(path, name, m.filename, m.file_size, True) for m in archive.infolist()] or [(path, name, None, None, True)]
-            except zipfile.BadZipFile:
-                rows.append((path, name, None, None, False))
-        yield pd.DataFrame(rows, columns=[f.split()[0] for f in ENTRIES_SCHEMA.split(", ")])
+def _contents(paths: DataFrame) -> DataFrame:
+    """The archives of ``paths(path)`` with their bytes; a missing one fails the job."""
+    found = [r["path"] for r in paths.select("path").distinct().collect()]
+    return paths.sparkSession.read.format("binaryFile").load(found).select("path", "modificationTime", "content")
 
 
-def _one_each(paths: DataFrame) -> DataFrame:
-    return paths.repartition(max(1, paths.count()), "path")
+def _list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for path, content in zip(frame["path"], frame["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    rows = [(path, m.filename, m.file_size, True) for m in archive.infolist()] or [(path, None, None, True)]
+            except DAMAGE:
+                rows = [(path, None, None, False)]
+            yield pd.DataFrame(rows, columns=["archive_name", "member_name", "member_bytes", "archive_ok"])
 
 
 def archive_status(paths: DataFrame) -> DataFrame:
@@ -74,33 +77,52 @@ def archive_status(paths: DataFrame) -> DataFrame:
     A damaged archive is ``invalid``. A missing or unreadable file fails the job, as it
     says nothing about what the archive holds.
     """
-    entries = _one_each(paths.select("path").distinct()).mapInPandas(_list_archives, ENTRIES_SCHEMA)
-    chosen = member_selection(entries.withColumn("archive_name", F.col("path")).withColumn("path", F.lit(None)))
-    return chosen.select(F.col("archive_name").alias("path"), F.element_at(F.split("archive_name", "/"), -1).alias("archive_name"),
-                         "period", "status", "member")
-
-
-def _read_members(batches, encoding: str):
-    for frame in batches:
-        for path, member in zip(frame["path"], frame["member"]):
-            landed = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc).replace(tzinfo=None)
-            with zipfile.ZipFile(path) as archive, archive.open(member) as raw:
-                text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n")
-                numbered = enumerate(text, 1)
-                while part := list(itertools.islice(numbered, BATCH_LINES)):
-                    yield pd.DataFrame({"source_file": f"{path}!{member}", "line_no": [n for n, _ in part],
-                                        "line": [line.removesuffix("\n") for _, line in part], "landed_at": landed})
+    if paths.isEmpty():
+        entries = paths.sparkSession.createDataFrame([], ENTRIES_SCHEMA)
+    else:
+        entries = _contents(paths).mapInPandas(_list_members, ENTRIES_SCHEMA)
+    return member_selection(entries).select(
+        F.col("archive_name").alias("path"), base_name("archive_name").alias("archive_name"), "period", "status", "member")
+
+
+def _member_reader(chosen: dict[str, tuple[str, str]], encoding: str) -> Callable:
+    """A step that turns archives into the lines of their chosen members."""
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for path, landed, content in zip(frame["path"], frame["modificationTime"], frame["content"]):
+                period, member = chosen[path]
+                of_lines = lambda numbers, lines: pd.DataFrame({
+                    "source_file": f"{path}!{member}", "period": period, "line_no": pd.array(numbers, "Int64"), "line": lines, "landed_at": landed})
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
+                        numbered = enumerate(io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n"), 1)
+                        while part := list(itertools.islice(numbered, BATCH_LINES)):
+                            yield of_lines([n for n, _ in part], [line.removesuffix("\n") for _, line in part])
+                except DAMAGE:
+                    yield of_lines([None], [None])
+
+    return read
+
+
+def read_members(spark: SparkSession, reports: list[Row], encoding: str = "latin-1") -> DataFrame:
+    """Lines of the chosen members of ``reports``, rows of ``archive_status``, with the archive's period.
+
+    A member that turns out damaged ends with a line that is NULL and has no number.
+    """
+    if not reports:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    paths = spark.createDataFrame([(r["path"],) for r in reports], "path string")
+    chosen = {r["path"]: (r["period"], r["member"]) for r in reports}
+    return _contents(paths).mapInPandas(_member_reader(chosen, encoding), LINES_SCHEMA)
 
 
 def read_archive_reports(paths: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Landed report lines straight from monthly ZIP archives.
 
-    ``paths`` has one ``path`` column of archives named ``YYYYMM.zip`` on
-    storage every executor can open as a file. Archives are not splittable, so
-    each archive is one task; inside it, the chosen member is streamed in
-    batches of at most 50,000 lines, so a multi-gigabyte report never sits in
-    memory whole. Archives without a report yield no lines; ``archive_status``
-    says why. Repartition the result before heavy work.
+    ``paths`` has one ``path`` column of archives named ``YYYYMM.zip``. An archive is unpacked by
+    one task, which holds its compressed bytes (2 GB at most) and batches of 50,000 lines,
+    never a whole report. Every line carries the archive's period, whatever its member is
+    called. Archives without a report yield no lines; ``archive_status`` says why.
     """
-    reports = archive_status(paths).where("status = 'report'").select("path", "member")
-    return _one_each(reports).mapInPandas(lambda frames: _read_members(frames, encoding), LINES_SCHEMA)
+    return read_members(paths.sparkSession, archive_status(paths).where("status = 'report'").collect(), encoding)

@@ -64,9 +64,9 @@ def _stage(rows: DataFrame, batch_id: int, path: str, *folders: str) -> None:
      .partitionBy(*folders, "batch_id").parquet(path))
 
 
-def _run(lines: DataFrame, handle, checkpoint: str) -> None:
+def _run(lines: DataFrame, handle, checkpoint: str, mode: str = "append") -> None:
     """Process every landed file that the checkpoint does not know yet, then stop."""
-    (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    (lines.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
