@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.keys import chapter, month_date, year_of
-from tradelens.functions.money import money_sum, to_double
+from tradelens.functions.money import money_sum, ratio, to_double
 from tradelens.operators.dimensions import with_origin_labels, with_product_labels, with_transport_labels
 from tradelens.operators.items import DASHBOARD_START, EXCLUDED_PREFIX, dashboard_items
 from tradelens.session import work_path
+from tradelens.sinks.trade_summary import read_summary, take_in
 from tradelens.sources.tables import read_table, tax_lines
 
 BASE_YEAR = 2019
@@ -143,8 +144,8 @@ def cube_audit_figures(lines: DataFrame, summary: DataFrame, cube: DataFrame,
         F.count_distinct(F.when(inc & F.col("map_name").isNotNull(), F.col("map_name"))).cast("double")
          .alias("mappable_countries"),
         F.count_distinct("chapter_name").cast("double").alias("chapter_names"),
-        (F.sum(F.when(inc & F.col("map_name").isNull() & (F.col("region") != "Áreas especiales"), F.col("fob")))
-         / F.sum(F.when(inc, F.col("fob")))).cast("double").alias("unmapped_share"),
+        ratio(F.sum(F.when(inc & F.col("map_name").isNull() & (F.col("region") != "Áreas especiales"), F.col("fob"))),
+              F.sum(F.when(inc, F.col("fob")))).alias("unmapped_share"),
         F.min(F.when(F.col("in_last"), F.col("period"))).alias("last12_from"),
         F.max(F.when(F.col("in_last"), F.col("period"))).alias("last12_to"),
         F.min(F.when(F.col("in_prior"), F.col("period"))).alias("prior12_from"),
@@ -171,3 +172,23 @@ def cube_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit figures of the dashboard cube, one metric per row."""
     summary = dashboard_summary(spark, tables_dir, *LABELS)
     return cube_audit_figures(tax_lines(spark, tables_dir), summary, trade_cube(summary))
+
+
+def trade_summary_monthly_update(spark: SparkSession, tables_dir: str, first_update: str = "202501") -> DataFrame:
+    """The code-grain trade summary, built from the months before ``first_update`` and updated with each later one."""
+    lines, path = tax_lines(spark, tables_dir), work_path(spark, "trade-summary")
+    later = lines.where(F.col("period") >= first_update).select("period").distinct().orderBy("period").collect()
+    take_in(lines.where(F.col("period") < first_update), path)
+    for row in later:
+        take_in(lines.where(F.col("period") == row["period"]), path)
+    return read_summary(spark, path)
+
+
+TRADE_SUMMARY_MONTHLY_UPDATE_SQL = """
+WITH i AS (SELECT min(period) AS period, min(tariff_code) AS t, min(trim(origin_code, ' ')) AS origin_code,
+           min(trim(transport_code, ' ')) AS transport_code, min(item_fob) AS v
+           FROM tax_lines WHERE period >= '201901' GROUP BY customs_code, declaration_id, item_no)
+SELECT period, left(t, 2) AS chapter, coalesce(starts_with(t, '2716'), false) AS excluded, origin_code, transport_code,
+       CAST(round(sum(CAST(v AS DECIMAL(20,2))), 2) AS DOUBLE) AS fob, count(*) AS items
+FROM i WHERE v IS NOT NULL AND regexp_full_match(period, '[0-9]{6}') GROUP BY ALL
+"""

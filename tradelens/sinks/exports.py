@@ -45,3 +45,13 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str | Column] = (),
 def export_report(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> str:
     """Write a download as CSV files that a spreadsheet can open whole."""
     return export_csv(df, path + ".csv", order, max_rows_per_file=SPREADSHEET_ROW_LIMIT)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file to any storage that Spark writes to, replacing an earlier one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
