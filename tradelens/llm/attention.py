@@ -7,6 +7,8 @@ import numpy as np
 #: Tokens in a window, and how many of them only give context from the second window on.
 WINDOW, CONTEXT = 32, 8
 SIZE = 16
+#: Windows worked on at a time: their numbers fit the processor's cache.
+BATCH = 32
 
 
 def start_weights(classes: int) -> dict[str, np.ndarray]:
@@ -17,28 +19,51 @@ def start_weights(classes: int) -> dict[str, np.ndarray]:
     return {k: (draw.normal(size=s) * (0.0 if k == "bias" else 0.3)).astype(np.float32) for k, s in shapes.items()}
 
 
-_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
+#: Multiplications that BLAS does on one thread. It shares larger products among threads, which wait for each other at full load.
+_ALONE = 1 << 18
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights`` on one thread."""
+    weights = np.ascontiguousarray(weights)
+    out, size = np.empty((len(rows), weights.shape[1]), dtype=rows.dtype), _ALONE // weights.size
+    for i in range(0, len(rows), size):
+        np.matmul(rows[i : i + size], weights, out=out[i : i + size])
+    return out
+
+
+def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` on one thread."""
+    size = _ALONE // (a.shape[1] * b.shape[1])
+    return sum(a[i : i + size].T @ b[i : i + size] for i in range(0, len(a), size))
+
+
+_PAST = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
+#: Exponents beyond this count as this, so that no sum of their powers leaves 32 bits.
+_STEEPEST = np.float32(60)
+
+
+def _powers(exponents: np.ndarray) -> np.ndarray:
+    np.clip(exponents, -_STEEPEST, _STEEPEST, out=exponents)
+    return np.exp(exponents, out=exponents)
 
 
 def _hidden(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    x = weights["embed"][inputs] + weights["place"]
-    q, k, v = (x @ weights[name] for name in ("query", "key", "value"))
-    scores = q @ k.transpose(0, 2, 1)
-    scores *= np.float32(SIZE**-0.5)
-    scores += _FUTURE
-    scores -= scores.max(axis=2, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=2, keepdims=True)
-    return x, q, k, v, scores, x + scores @ v
+    x = np.take(weights["embed"], inputs, axis=0)
+    x += weights["place"]
+    q, k, v = (x @ w for w in (weights["query"] * np.float32(SIZE**-0.5), weights["key"], weights["value"]))
+    attention = _powers(q @ np.ascontiguousarray(k.transpose(0, 2, 1)))
+    attention *= _PAST
+    attention /= np.einsum("nij->ni", attention)[..., None]
+    return x, q, k, v, attention, x + attention @ v
 
 
 def log_chances(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each scored target, given the inputs up to its place: all (windows, WINDOW)."""
-    logits = _hidden(weights, inputs)[-1][scored] @ weights["out"]
-    logits += weights["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(logits)), targets[scored]]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    powers = _product(_hidden(weights, inputs)[-1][scored], weights["out"])
+    powers += weights["bias"]
+    powers = _powers(powers)
+    return np.log(powers[np.arange(len(powers)), targets[scored]] / np.einsum("ij->i", powers))
 
 
 class Learner:
@@ -74,33 +99,36 @@ def slopes(weights: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarr
     x, q, k, v, attention, hidden = _hidden(weights, inputs)
     learnt = targets >= 0
     own = hidden[learnt]
-    error = own @ weights["out"]
+    error = _product(own, weights["out"])
     error += weights["bias"]
-    error -= error.max(axis=1, keepdims=True)
-    np.exp(error, out=error)
-    error /= error.sum(axis=1, keepdims=True)
+    error = _powers(error)
+    error /= np.einsum("ij->i", error)[:, None]
     error[np.arange(len(error)), targets[learnt]] -= 1
     flat = lambda a: a.reshape(-1, a.shape[-1])
     d_hidden = np.zeros_like(hidden)
-    d_hidden[learnt] = error @ weights["out"].T
-    d_attention = d_hidden @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(SIZE**-0.5)
+    d_hidden[learnt] = _product(error, weights["out"].T)
+    d_scores = d_hidden @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    d_scores -= np.einsum("nij,nij->ni", d_scores, attention)[..., None]
+    d_scores *= attention
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_hidden
-    d_x = d_hidden + d_q @ weights["query"].T + d_k @ weights["key"].T + d_v @ weights["value"].T
-    chosen = (inputs.reshape(-1) == np.arange(len(weights["embed"]))[:, None]).astype(np.float32)
-    return {"embed": chosen @ flat(d_x), "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
-            "value": flat(x).T @ flat(d_v), "out": own.T @ error, "bias": error.sum(axis=0)}
+    d_q *= np.float32(SIZE**-0.5)
+    d_x = flat(d_hidden)
+    for name, slope in (("query", d_q), ("key", d_k), ("value", d_v)):
+        d_x = d_x + _product(flat(slope), weights[name].T)
+    embed = np.stack([np.bincount(inputs.reshape(-1), column, len(weights["embed"])) for column in d_x.T], axis=1)
+    return {"embed": embed, "place": d_x.reshape(inputs.shape + (-1,)).sum(axis=0), "query": _summed(flat(x), flat(d_q)),
+            "key": _summed(flat(x), flat(d_k)), "value": _summed(flat(x), flat(d_v)), "out": _summed(own, error), "bias": error.sum(axis=0)}
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(bounds: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray]:
     """Places and scored places of all windows over texts that begin at ``bounds``: both (windows, WINDOW).
 
-    Windows overlap by ``CONTEXT`` tokens and every token is scored in exactly one. Places past a text's end repeat its last.
+    Windows overlap by ``context`` tokens and every token is scored in exactly one. Places past a text's end repeat its last.
     """
     lengths = np.diff(bounds)
-    counts = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - CONTEXT))), 0)
+    counts = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - context))), 0)
     text = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    places = (bounds[text] + number * (WINDOW - CONTEXT))[:, None] + np.arange(WINDOW)
-    scored = (places < bounds[text + 1][:, None]) & ((number == 0)[:, None] | (np.arange(WINDOW) >= CONTEXT))
+    places = (bounds[text] + number * (WINDOW - context))[:, None] + np.arange(WINDOW)
+    scored = (places < bounds[text + 1][:, None]) & ((number == 0)[:, None] | (np.arange(WINDOW) >= context))
     return np.minimum(places, bounds[text + 1][:, None] - 1), scored

@@ -25,16 +25,18 @@ def shuffles_freed(spark: SparkSession):
             spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
+    A filter on the columns ``folders`` then reads their own files only.
+
     Later steps read files that every executor reaches, so a lost executor costs the
     step in hand only, and the shuffle files behind the table are freed.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     with shuffles_freed(spark):
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
