@@ -54,3 +54,16 @@ def test_dialogues_rotate(spark):
     assert "<|im_start|>user name=ann\nHello<|im_end|>" in bob["text"] and bob["text"].startswith("<|im_start|>system\nBe kind")
     assert hashlib.sha1(ann["text"].encode()).digest() != hashlib.sha1(bob["text"].encode()).digest()
     assert chat.rotated_dialogues(table.where(F.lit(False))).count() == 0
+
+
+def test_long_dialogues_keep_their_context(spark):
+    # Made-up chat turns.
+    turns = [("c", 0, "system", "Be kind"), *[("c", i, "ann" if i % 2 else "bob", f"turn {i}.") for i in range(1, 258)], ("c", 600, "ann", "back"),
+             ("d", 255, "bob", "the last")]
+    table = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")
+    views = {(r["conv_id"], r["part"], r["speaker"]): r for r in chat.rotated_dialogues(table).collect()}
+    assert set(views) == {("c", 0, "ann"), ("c", 0, "bob"), ("c", 1, "ann"), ("c", 1, "bob"), ("c", 2, "ann"), ("d", 0, "bob")}
+    ann = views["c", 1, "ann"]
+    assert ann["text"].startswith("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=bob\nturn 224.<|im_end|>")
+    assert [ann["text"][s["start"] : s["end"]] for s in ann["trained"]] == ["turn 257.<|im_end|>"] and ann["n_messages"] == 1 + 32 + 2
+    assert views["c", 2, "ann"]["text"] == "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nback<|im_end|>\n"

@@ -92,10 +92,19 @@ def _shared_tokens(rows: DataFrame, width: int) -> DataFrame:
             keys, owners = np.concatenate(tokens), np.repeat(np.arange(len(tokens), dtype=np.uint64), lengths)
             # 48 bits of the hash, then the row in the block: one plain sort puts both in place
             keys = np.sort((keys & np.uint64(0xFFFFFFFFFFFF0000)) | owners)
-            cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-            table = [(part, block, (x >> np.uint64(32 - bits)).astype(np.uint32).tobytes(), x.astype(np.uint16).tobytes(),
-                      None, None, None) for part, x in enumerate(np.split(keys, cuts[1:])) if len(x)]
-            table.append((-1 - block, block, None, None, ids, nodes, lengths.tolist()))
+            rows, tokens_only = keys.astype(np.uint16), keys >> np.uint64(16)
+            # a token of several rows is counted here and leaves as one entry, however common it is
+            same = tokens_only[1:] == tokens_only[:-1]
+            again, twice = np.append(False, same)[: len(keys)], np.append(same, False)[: len(keys)]
+            counts = np.stack(np.unique(rows[again | twice], return_counts=True)).astype(np.uint32).tobytes()
+            rows[twice] = _COUNTED
+            keys, rows = keys[~again], rows[~again]
+            parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(parts, prepend=-1))
+            short = (keys >> np.uint64(max(16, 32 - bits))).astype(np.uint32)
+            table = [(part, block, x.tobytes(), y.tobytes(), None, None, None) for part, x, y in zip(
+                parts[starts].tolist(), np.split(short, starts[1:]), np.split(rows, starts[1:]), strict=False)]
+            table.append((-1 - block, block, None, counts, ids, nodes, lengths.tolist()))
             return pa.RecordBatch.from_arrays(
                 [pa.array(x, type=t) for x, t in zip(zip(*table), _PACKED, strict=True)], [f.split()[0] for f in schema.split(", ")])
 
@@ -115,19 +124,21 @@ def _shared_tokens(rows: DataFrame, width: int) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         if table["part"][0].as_py() < 0:
-            return table.select(["block", "ids", "nodes", "sizes"]).append_column("counts", pa.nulls(len(table), pa.binary()))
-        keys = [np.frombuffer(x.as_buffer(), dtype=np.uint32).astype(np.uint64) for x in table["keys"]]
-        rows = [np.frombuffer(x.as_buffer(), dtype=np.uint16).astype(np.uint64) + np.uint64(i << 16)
-                for i, x in enumerate(table["owners"])]
-        both = np.sort(np.concatenate(keys) << np.uint64(32) | np.concatenate(rows))
+            return table.select(["block", "ids", "nodes", "sizes", "owners"]).rename_columns(["block", "ids", "nodes", "sizes", "counts"])
+        keys = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in table["keys"]]
+        rows = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint16) for x in table["owners"]])
+        # sorted with its place in the table, a token leads back to its row in any number of blocks
+        both = np.sort(np.concatenate(keys).astype(np.uint64) << np.uint64(32) | np.arange(len(rows), dtype=np.uint64))
         same = (both[1:] >> np.uint64(32)) == (both[:-1] >> np.uint64(32))
         found = np.zeros(len(both), dtype=bool)
         found[1:] = same
         found[:-1] |= same
-        owners = np.sort(both[found] & np.uint64(0xFFFFFFFF))
-        cuts = np.searchsorted(owners, np.arange(1, len(table), dtype=np.uint64) << np.uint64(16))
-        counts = [np.stack(np.unique(x & np.uint64(0xFFFF), return_counts=True)).astype(np.uint32).tobytes()
-                  for x in np.split(owners, cuts)]
+        shared = np.zeros(len(both), dtype=bool)
+        shared[(both[found] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+        shared &= rows != _COUNTED
+        cuts = np.cumsum([len(x) for x in keys])[:-1]
+        counts = [np.stack(np.unique(x[y], return_counts=True)).astype(np.uint32).tobytes()
+                  for x, y in zip(np.split(rows, cuts), np.split(shared, cuts), strict=True)]
         none = pa.nulls(len(table), pa.list_(pa.int64()))
         return pa.table({"block": table["block"], "ids": none, "nodes": none, "sizes": none, "counts": pa.array(counts, pa.binary())})
 
@@ -147,6 +158,8 @@ def _shared_tokens(rows: DataFrame, width: int) -> DataFrame:
     return counted.groupBy("block").applyInArrow(add, "id long, node long, n long, shared long")
 
 
+#: In place of a row number: the token's rows in this block are counted already.
+_COUNTED = 0xFFFF
 _PACKED = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3]
 
 
@@ -188,8 +201,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 def _links(candidates: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of each cluster, though not every pair of them.
 
-    A cluster is cut by set size into blocks of about ``COMPARED_SETS``; each pair of blocks
-    whose sizes allow a link is one task's work.
+    A cluster is dealt into blocks of about ``COMPARED_SETS``; each pair of blocks is one task's work.
     """
     sizes = written(candidates.groupBy("cluster", "n").agg(F.count("*").alias("sets")), "ngram-clusters")
     members = candidates.join(sizes.groupBy("cluster").agg(F.sum("sets").alias("members")).where("members > 1"), "cluster")

@@ -39,7 +39,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 2048, en
         for batch in batches:
             data, offsets = scan.text_buffer(batch.column("text"))
             for first, last in scan.chunks(offsets):
-                ids, bounds = tokens.encode(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+                ids, bounds = tokens.encode_marked(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 rows = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))
                 pieces = np.ceil(np.diff(bounds) / capacity).astype(np.int64)
@@ -65,14 +65,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     """
     pieces = written(pieces, "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    group = max(pieces.columns, key=len) + "_group"  # no column has this name
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
     def place(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         sequences, offsets = place_pieces(frame[length_column].to_numpy(), capacity)
-        return frame.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + sequences, offset=offsets)
+        return frame.drop(columns=group).assign(sequence_id=(int(key[0]) << 32) + sequences, offset=offsets)
 
-    grouped = pieces.withColumn("pack_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
-    return grouped.groupBy("pack_group").applyInPandas(place, schema)
+    grouped = pieces.withColumn(group, F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+    return grouped.groupBy(group).applyInPandas(place, schema)
 
 
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """Personal data and secrets in whole texts.
 
 Patterns with checks find well-formed e-mail addresses, IP addresses, card and phone
-numbers. A semi-Markov conditional random field looks at the surroundings of digits once more: it
-scores whole candidate spans, and dynamic programming picks the best boundaries and kinds
-together. It adds what patterns miss, such as a card number right after a phone number, and secrets.
+numbers. A semi-Markov conditional random field scores whole candidate spans, and dynamic programming
+picks the best boundaries and kinds together. It runs wherever a text has anything that can speak for
+personal data; elsewhere it would find none. It adds what patterns miss, such as a card number right after a phone number, and secrets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradelens.llm import scan
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Tokens that a span may have, and characters read on either side of a digit.
+#: Tokens that a span may have, and characters read on either side of a clue.
 LONGEST, AROUND = 12, 48
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -73,8 +73,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 _HINTS = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key|access.?key)\W{1,4}$", re.IGNORECASE)
-#: What may be worth a closer look: a long mixed word, or many digits close together.
-_WORTH = re.compile(r"[A-Za-z0-9]{16}|[0-9](?:[^\n0-9]{0,3}[0-9]){5}")
+#: Clues, without one of which no span can win: a long word, a word named as a secret, an address, or as many digits as a card or phone has.
+_CLUES = re.compile(
+    r"[A-Za-z0-9]{16,}|(?i:password|passwd|pwd|secret|token|api.?key|access.?key)\W{1,4}(?=[A-Za-z]*[0-9])[A-Za-z0-9]+"
+    r"|@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]+\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}")
 
 
 def _features(text: str, start: int, end: int, tokens: int) -> list[int]:
@@ -89,7 +91,7 @@ def _features(text: str, start: int, end: int, tokens: int) -> list[int]:
         features.append(4)
     if edges and _IP.fullmatch(span) and _is_ip(span):
         features.append(5)
-    if edges and first.isdigit() and _CARD.fullmatch(span):
+    if edges and len(span) >= 10 and first.isdigit() and _CARD.fullmatch(span):
         features.append(6 if _is_card(span) and len(re.split("[ -]", span)) in (1, 4, 3) else 7)
     if first == "+" and _PHONE.fullmatch(span):
         features.append(8 if _is_phone(span) else 9)
@@ -110,6 +112,8 @@ def _features(text: str, start: int, end: int, tokens: int) -> list[int]:
 
 
 _FEATURES = 17
+#: Features of a whole e-mail address, IP address, card or phone number.
+_SHAPES = [4, 5, 6, 8]
 
 
 def _candidates(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -123,9 +127,13 @@ def _candidates(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
 
 
 def _scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Score of each end, length and kind; no kind (the last one) is for single tokens."""
+    """Score of each end, length and kind; no kind (the last one) is for single tokens.
+
+    Several tokens are a candidate only if they have the shape of an address or a number.
+    """
     scores = features @ weights
     scores[:, 1:, -1] = -np.inf
+    scores[:, 1:][~features[:, 1:, _SHAPES].any(axis=2)] = -np.inf
     for end in range(min(LONGEST, len(scores))):
         scores[end, end + 1 :] = -np.inf
     return scores
@@ -167,12 +175,14 @@ def _examples(count: int) -> Iterator[tuple[str, list[tuple[int, int, str]]]]:
         "ip": lambda: ".".join(map(str, draw.integers(1, 256, 4))),
         "card": card,
         "phone": lambda: f"+1 ({number(3)}) 555-{number(4)}",
-        "secret": lambda: "AKIA" + number(1) + pick(upper, 15) if draw.random() < 0.4 else number(1) + pick("0123456789abcdef", int(draw.choice([17, 39]))),
+        "secret": lambda: "AKIA" + number(1) + pick(upper, 15) if (kind := draw.random()) < 0.3 else (
+            number(1) + pick("0123456789abcdef", int(draw.choice([17, 39]))) if kind < 0.6
+            else pick(letters, int(draw.integers(3, 9))) + number(int(draw.integers(1, 5))) + pick(letters, int(draw.integers(4, 6)))),
     }
     for _ in range(count):
         text, spans = "", []
         for _ in range(int(draw.integers(3, 8))):
-            kind = str(draw.choice([*makers, "word", "word", "number", "code"]))
+            kind = str(draw.choice([*makers, "word", "word", "number", "code", "name", "count"]))
             if kind in makers:
                 value = makers[kind]()
                 if kind == "secret" and not value.startswith("AKIA"):
@@ -180,7 +190,9 @@ def _examples(count: int) -> Iterator[tuple[str, list[tuple[int, int, str]]]]:
                 spans.append((len(text), len(text) + len(value), kind))
             else:
                 value = {"word": lambda: pick(letters, int(draw.integers(2, 22))), "number": lambda: number(int(draw.integers(1, 24))),
-                         "code": lambda: f"{pick(letters, 3)}{number(3)}-{number(4)}"}[kind]()
+                         "code": lambda: f"{pick(letters, 3)}{number(3)}-{number(4)}",
+                         "name": lambda: pick(letters, int(draw.integers(3, 10))) + number(int(draw.integers(1, 5))),
+                         "count": lambda: "token " + number(int(draw.integers(1, 7)))}[kind]()
                 while kind == "number" and _is_card(value):
                     value = number(13)
             text += value + str(draw.choice([" ", ", ", ". "]))
@@ -231,7 +243,7 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[tuple[int, int, str]
     """Spans found by patterns, and these with what the model adds outside them."""
     base = pattern_spans(text)
     windows: list[list[int]] = []
-    for run in re.finditer("[0-9]+", text):
+    for run in _CLUES.finditer(text):
         start, end = max(0, run.start() - AROUND), run.end() + AROUND
         if windows and start <= windows[-1][1]:
             windows[-1][1] = end
@@ -246,10 +258,7 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[tuple[int, int, str]
             start -= 1
         while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
             end += 1
-        window = text[start:end]
-        if not _WORTH.search(window):
-            continue
-        for s, e, kind in best_spans(window, weights):
+        for s, e, kind in best_spans(text[start:end], weights):
             before = int(np.searchsorted(starts, start + e)) if taken else 0
             if not before or ends[before - 1] <= start + s:
                 added.append((start + s, start + e, kind))
@@ -287,14 +296,14 @@ def with_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
 
 def masked(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """``documents`` with personal data in the text replaced by its kind, such as ``<email>``."""
-    columns = documents.columns
-    found = with_personal_data(documents.withColumn("masked_text", F.col(text_column)), text_column)
+    found = with_personal_data(documents.select(F.struct("*").alias("row"), F.col(text_column).alias("text")))
     # pieces of the text between spans; a span inside an earlier one leaves no piece
     step = F.aggregate(
         "spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, span: F.when(span["start"] < done["at"], F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at")))
-        .otherwise(F.struct(F.concat(done["text"], F.substring(F.col(text_column), done["at"] + 1, span["start"] - done["at"]),
+        .otherwise(F.struct(F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]),
                                      F.lit("<"), span["kind"], F.lit(">")).alias("text"), span["end"].alias("at"))))
     found = found.withColumn("masked_to", step)
-    rest = F.concat(F.col("masked_to.text"), F.expr(f"substring(`{text_column}`, masked_to.at + 1)"))
-    return found.withColumn(text_column, F.when(F.size("spans") > 0, rest).otherwise(F.col(text_column))).select(*columns)
+    rest = F.concat(F.col("masked_to.text"), F.expr("substring(text, masked_to.at + 1)"))
+    text = F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in documents.columns])

@@ -36,12 +36,14 @@ _VOTES = {"poor": [*SHAPES, "short", "review"], "toxic": [*INSULTS, "review"]}
 _MARKS = np.isin(np.arange(256), list(b"!#$%&*<=>?@^_|~{}[]\\"))
 
 
-def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                row_column: str | None = None) -> DataFrame:
     """Each text's chance of being poor or toxic: (id, n_words, poor, toxic, kept).
 
     ``reviews(id, quality, toxic)`` has 1 or 0 for some of the texts; nulls and unknown ids are
     ignored, and of several reviews the worst counts. ``kept`` is false from a chance of one half. Null and empty texts are
     poor. Repeated rows are rated alike, rows without an id as texts without a review.
+    With ``row_column``, a number that tells rows with equal ids apart, the result has that column in place of the id.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     reviews = reviews.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).cast("long").alias("id")).agg(
@@ -61,6 +63,8 @@ def rated_texts(documents: DataFrame, reviews: DataFrame, id_column: str = "doc_
     row = np.repeat(np.arange(len(slots), dtype=np.int32), slots.value_lengths().to_numpy(zero_copy_only=False))
     weights = np.stack([train(row, slots.flatten().to_numpy(), np.array([labels[c][tuple(v)] for v in examples[c].to_pylist()]))
                         for c in _VOTES])
+    if row_column:
+        rows, id_column = documents.select(F.col(row_column).cast("long").alias("id"), F.col(text_column).alias("text")), row_column
     return rows.mapInArrow(_score(weights, [id_column, "n_words", *_VOTES]), f"{id_column} long, n_words long, poor double, toxic double").withColumn(
         "kept", (F.col("poor") < 0.5) & (F.col("toxic") < 0.5))
 

@@ -3,7 +3,7 @@
 Fixed rules find texts that are too short or repeat themselves. For the rest, quantile
 sketches of each text measure are kept per language and source. They merge, so a source
 holds a task's worth of sketch at most, however hot it is. A text fails where a measure is far outside
-the spread of its own language and source.
+the spread of its own language and source, and farther than chance takes a text of its length.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from tradelens.llm.storage import written
 
 _SPACE = " \t\n\u000b\f\r"
 _SYMBOLS = "#*$%&|<>"
-#: Measures with the least spread that counts as normal.
-MEASURES = {"symbol_share": 0.02, "mark_share": 0.05, "capital_share": 0.10, "line_share": 0.20, "word_length": 2.0}
+#: Measures, each a count per unit of the text, and the column that counts these units.
+MEASURES = {"symbol_share": "word_chars", "mark_share": "word_chars", "capital_share": "word_chars", "line_share": "n_lines",
+            "word_length": "n_words"}
 
 
 def rated_texts(documents: DataFrame, fences: float = 6.0, id_column: str = "doc_id", text_column: str = "text",
@@ -25,7 +26,8 @@ def rated_texts(documents: DataFrame, fences: float = 6.0, id_column: str = "doc
 
     ``base_failed``: under 10 words, or over 20 % of them in repeated 5-word windows. Of the
     others, ``kept`` is false if a measure exceeds its group's upper quartile by more than ``fences``
-    times the spread between median and upper quartile, or a least spread if that is larger. Null and empty texts have
+    times the spread between median and upper quartile, and by more than ``fences`` times what a count of
+    independent events at the upper quartile's rate (one event at least) deviates in a text of this length. Null and empty texts have
     no words and fail. Null languages and sources are groups of their own. Repeated rows count
     as often as they come.
     """
@@ -33,13 +35,15 @@ def rated_texts(documents: DataFrame, fences: float = 6.0, id_column: str = "doc
     groups = [f"group_{i}" for i in range(len(group_columns))]
     sketches = counted.where(~F.col("base_failed")).groupBy(*groups).agg(
         *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    limits = sketches.select(*[F.col(g).alias(f"of_{g}") for g in groups], *[
-        (upper + F.lit(fences) * F.greatest(upper - F.kll_sketch_get_quantile_double(m, F.lit(0.5)), F.lit(least / fences))).alias(f"most_{m}")
-        for m, least in MEASURES.items() for upper in [F.kll_sketch_get_quantile_double(m, F.lit(0.75))]])
+    quantile = lambda measure, rank: F.kll_sketch_get_quantile_double(measure, F.lit(rank))
+    limits = sketches.select(*[F.col(g).alias(f"of_{g}") for g in groups], *[quantile(m, 0.75).alias(f"upper_{m}") for m in MEASURES],
+                             *[(quantile(m, 0.75) - quantile(m, 0.5)).alias(f"spread_{m}") for m in MEASURES])
     same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups]
     normal = F.lit(True)
-    for measure in MEASURES:
-        normal &= F.col(measure) <= F.col(f"most_{measure}")
+    for measure, units in MEASURES.items():
+        size, upper = F.greatest(F.col(units), F.lit(1)), F.col(f"upper_{measure}")
+        chance = F.sqrt(F.greatest(upper, 1 / size) / size)
+        normal &= F.col(measure) <= upper + fences * F.greatest(F.col(f"spread_{measure}"), chance)
     return counted.join(limits, same, "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(normal, F.lit(True))).alias("kept"))
@@ -82,4 +86,4 @@ def _counts(documents: DataFrame, id_column: str, text_column: str, group_column
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         "symbol_share": share("n_symbols", "word_chars"), "mark_share": share("n_marks", "word_chars"),
         "capital_share": share("n_capitals", "word_chars"), "line_share": share("n_dup_lines", "n_lines"),
-        "word_length": share("word_chars", "n_words")}).drop("n_marks", "n_capitals", "n_lines")
+        "word_length": share("word_chars", "n_words")}).drop("n_marks", "n_capitals")

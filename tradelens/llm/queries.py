@@ -32,10 +32,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(_table(spark, tables_dir, "documents"))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Packed pieces of ``documents``, with a checksum in place of their ids."""
-    pieces = packing.token_pieces(documents, _ranks())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+def pack_documents(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Packed pieces of ``documents`` with a checksum of their token ids, and the ids themselves on request."""
+    pieces = packing.token_pieces(documents, _ranks()).withColumn("ids_crc32", F.crc32("ids"))
+    ids = ["ids"] if with_ids else []
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", "ids_crc32", *ids)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *ids)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ are found over the whole byte buffer in numpy, and their hashes lead to known id
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -84,8 +85,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
+#: The vocabulary's special token and its id.
+END_OF_TEXT, END_OF_TEXT_ID = b"<|endoftext|>", 50256
+
+
 class SubwordEncoder:
-    """Encodes texts with a file of ranks; special tokens in a text are ordinary text."""
+    """Encodes texts with a file of ranks; only ``encode_marked`` knows special tokens."""
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
@@ -131,6 +136,24 @@ class SubwordEncoder:
                 self._ids[at[has] * WIDTH + i] = flat[begins[kept[has]] + i]
         return ids, bounds[np.searchsorted(starts, offsets)]
 
+    def encode_marked(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, but an ``END_OF_TEXT`` inside a row is one token, ``END_OF_TEXT_ID``."""
+        found = np.array([m.start() for m in re.finditer(re.escape(END_OF_TEXT), data.tobytes())], dtype=np.int64)
+        ends = found + len(END_OF_TEXT)
+        inside = np.searchsorted(offsets, found, side="right") == np.searchsorted(offsets, ends)
+        found, ends = found[inside], ends[inside]
+        if not len(found):
+            return self.encode(data, offsets)
+        # each marker becomes a row of its own, whose ids are replaced
+        cuts = np.unique(np.concatenate([offsets, found, ends]))
+        ids, bounds = self.encode(data, cuts)
+        marked = np.searchsorted(cuts, found)
+        kept = np.ones(len(ids), dtype=bool)
+        for i in marked.tolist():
+            ids[bounds[i]] = END_OF_TEXT_ID
+            kept[bounds[i] + 1 : bounds[i + 1]] = False
+        return ids[kept], np.concatenate([[0], np.cumsum(kept)])[bounds[np.searchsorted(cuts, offsets)]]
+
 
 @lru_cache(maxsize=2)
 def encoder(ranks_path: str) -> SubwordEncoder:
