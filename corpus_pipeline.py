@@ -6,7 +6,7 @@ result to the shared checkpoint folder and reads it back, so a lost executor cos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm import decontamination, ngram_join, personal_data, quality_model
@@ -14,30 +14,37 @@ from tradelens.llm.queries import pack_documents
 from tradelens.llm.storage import written
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among ``ids``; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _row_number(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, as ids may be missing or shared."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` under their row numbers."""
+    return docs.select(_row_number(docs).alias("row"), "doc_id", "text")
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose row numbers ``kept`` lists."""
+    kept = kept.select(F.col("row").alias("kept_row")).distinct()
+    return docs.join(kept, _row_number(docs) == kept["kept_row"], "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier holds for poor or toxic."""
-    rated = quality_model.rated_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rated = quality_model.rated_texts(_numbered(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"), row_column="row")
     return _only(docs, rated.where("kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Documents without an id give way to those with one; among themselves only exact copies go.
-    """
-    groups = ngram_join.similar_documents(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near copies, whether it has an id or not."""
+    groups = ngram_join.similar_documents(_numbered(docs), id_column="row")
+    return _only(docs, groups.where("row = component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.contaminated_words(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = decontamination.contaminated_words(_numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row")
     return _only(docs, found.where("n_hit = 0"))
 
 
@@ -48,8 +55,8 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Place every document, as token ids, in training sequences of 2048 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
