@@ -8,6 +8,7 @@ from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_periods, tariff_prefix
 from tradelens.plans.rankings import top_importers
 from tradelens.plans.selections import decode_codes
+from tradelens.plans.summaries import coverage_summary
 from tradelens.sinks.history import build_history, read_history
 from tradelens.sources.tables import tax_lines
 
@@ -52,3 +53,17 @@ def test_share_shift_has_no_repeated_subqueries(spark, sf0001):
 
     plan = plan_of(share_shift_winners_losers(spark, sf0001))
     assert "Subquery" not in plan and plan.count("FileScan") <= 8
+
+
+def before_shuffle(df) -> list[str]:
+    """For each scan, what is done to its rows in the task that reads them."""
+    steps, found = [], []
+    for line in plan_of(df).split("\n"):
+        steps = [] if "Exchange" in line else [*steps, line]
+        found += ["\n".join(steps)] if "FileScan" in line else []
+    assert found
+    return found
+
+
+def test_coverage_does_not_sort_the_lines(spark, sf0001):
+    assert not [s for s in before_shuffle(coverage_summary(spark, sf0001)) if "Sort" in s]
