@@ -6,6 +6,7 @@ import os
 
 from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_periods, tariff_prefix
+from tradelens.plans.audits import duplicate_line_audit
 from tradelens.plans.rankings import top_importers
 from tradelens.plans.selections import decode_codes
 from tradelens.plans.summaries import coverage_summary
@@ -67,3 +68,7 @@ def before_shuffle(df) -> list[str]:
 
 def test_coverage_does_not_sort_the_lines(spark, sf0001):
     assert not [s for s in before_shuffle(coverage_summary(spark, sf0001)) if "Sort" in s]
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, sf0001):
+    assert not [s for s in before_shuffle(duplicate_line_audit(spark, sf0001)) if "Aggregate" in s]
