@@ -6,7 +6,7 @@ import os
 
 from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_periods, tariff_prefix
-from tradelens.plans.audits import duplicate_line_audit
+from tradelens.plans.audits import duplicate_line_audit, item_consistency_check
 from tradelens.plans.rankings import top_importers
 from tradelens.plans.selections import decode_codes
 from tradelens.plans.summaries import coverage_summary, item_collapse
@@ -74,5 +74,9 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, sf0001):
     assert not [s for s in before_shuffle(duplicate_line_audit(spark, sf0001)) if "Aggregate" in s]
 
 
+def test_item_conflicts_do_not_sort_the_lines(spark, sf0001):
+    assert not [s for s in before_shuffle(item_consistency_check(spark, sf0001)) if "Sort" in s]
+
+
 def test_item_collapse_with_tax_does_not_sort_the_lines(spark, sf0001):
     assert not [s for s in before_shuffle(item_collapse(spark, sf0001)) if "Sort" in s]
