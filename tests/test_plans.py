@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_periods, tariff_prefix
@@ -10,7 +11,7 @@ from tradelens.plans.audits import duplicate_line_audit, item_consistency_check
 from tradelens.plans.rankings import top_importers
 from tradelens.plans.selections import decode_codes
 from tradelens.plans.summaries import coverage_summary, item_collapse
-from tradelens.plans.watchlist import watch_summary
+from tradelens.plans.watchlist import match_watchlist, watch_summary
 from tradelens.sinks.history import build_history, read_history
 from tradelens.sources.tables import tax_lines
 
@@ -86,3 +87,8 @@ def test_item_collapse_with_tax_does_not_sort_the_lines(spark, sf0001):
 def test_watched_items_do_not_sort_the_lines(spark, sf0001):
     items = watch_summary(tax_lines(spark, sf0001), spark.createDataFrame([("84",)], "watch_code string"))
     assert not [s for s in before_shuffle(items) if "Sort" in s]
+
+
+def test_watched_tariff_codes_go_to_every_task(spark, sf0001):
+    plan = plan_of(match_watchlist(tax_lines(spark, sf0001), spark.createDataFrame([("84",)], "watch_code string")))
+    assert re.search(r"BroadcastHashJoin \[tariff_code#\d+\], \[__matched#\d+\], Inner, BuildRight", plan)
