@@ -13,6 +13,7 @@ from tradelens.plans.selections import decode_codes
 from tradelens.plans.summaries import coverage_summary, item_collapse
 from tradelens.plans.watchlist import match_watchlist, watch_summary
 from tradelens.sinks.history import build_history, read_history
+from tradelens.sinks.trade_summary import _items
 from tradelens.sources.tables import tax_lines
 
 
@@ -92,3 +93,7 @@ def test_watched_items_do_not_sort_the_lines(spark, sf0001):
 def test_watched_tariff_codes_go_to_every_task(spark, sf0001):
     plan = plan_of(match_watchlist(tax_lines(spark, sf0001), spark.createDataFrame([("84",)], "watch_code string")))
     assert re.search(r"BroadcastHashJoin \[tariff_code#\d+\], \[__matched#\d+\], Inner, BuildRight", plan)
+
+
+def test_trade_summary_does_not_sort_the_lines(spark, sf0001):
+    assert not [s for s in before_shuffle(_items(tax_lines(spark, sf0001))) if "Sort" in s]
