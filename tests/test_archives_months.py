@@ -11,7 +11,7 @@ from tests.test_store import BASE, rows
 from tradelens.operators.filters import filter_members
 from tradelens.sinks.archive_updates import load_archives
 from tradelens.sinks.history import append_periods, build_history, read_history
-from tradelens.sources.archives import archive_status, read_archive_reports
+from tradelens.sources.archives import PART_BYTES, _contents, archive_status, read_archive_reports
 from tradelens.sources.reports import parse_padded
 from tradelens.sources.tables import scan_months
 
@@ -72,6 +72,19 @@ def test_archives_go_into_the_history_once(spark, scratch):
     assert read_history(spark, store).count() == before + 5 and spark.read.parquet(rejects).count() == 1
 
 
+def test_large_archive_is_read_in_parts(spark, scratch):
+    # A made-up report.
+    text = "".join(f"{n} {n * n}\n" for n in range(30_000))
+    write_zip(os.path.join(scratch, "202301.zip"), {"impo_202301.lst": text})
+    paths = spark.createDataFrame([(os.path.join(scratch, "202301.zip"),)], "path string")
+    parts = [r["part"] for r in _contents(paths).collect()]
+    with open(os.path.join(scratch, "202301.zip"), "rb") as f:
+        assert b"".join(parts) == f.read()
+    assert len(parts) > 10 and max(map(len, parts)) == PART_BYTES
+    assert [r["status"] for r in archive_status(paths).collect()] == ["report"]
+    assert "".join(r["line"] + "\n" for r in read_archive_reports(paths).orderBy("line_no").collect()) == text
+
+
 def test_missing_archive_fails(spark, scratch):
     paths = spark.createDataFrame([(os.path.join(scratch, "202302.zip"),)], "path string")
     with pytest.raises(Exception, match="does not exist"):

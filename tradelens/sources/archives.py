@@ -3,16 +3,19 @@
 Archives are listed as (archive_name, member_name, member_bytes, archive_ok)
 rows, one per member, so the choice is a grouped aggregate per archive and
 never opens an archive on the driver. Spark's own file reader fetches the archives, so they
-can lie on any storage that Spark reads; tasks unpack them in memory.
+can lie on any storage that Spark reads. They reach the Python workers in small parts, which are put together
+in a temporary file, so a worker's memory doesn't depend on the size of an archive.
 """
 
 from __future__ import annotations
 
 import io
 import itertools
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,25 +53,38 @@ def member_selection(entries: DataFrame) -> DataFrame:
 LINES_SCHEMA = "source_file string, period string, line_no long, line string, landed_at timestamp"
 ENTRIES_SCHEMA = "archive_name string, member_name string, member_bytes long, archive_ok boolean"
 BATCH_LINES = 50_000
+# Spark hands 10,000 rows at a time to Python, so 40 MB of an archive.
+PART_BYTES = 4096
 #: What a damaged archive or member raises while it is read.
 DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
 
 
 def _contents(paths: DataFrame) -> DataFrame:
-    """The archives of ``paths(path)`` with their bytes; a missing one fails the job."""
+    """The bytes of the archives of ``paths(path)``, in parts that follow each other; a missing archive fails the job."""
     found = [r["path"] for r in paths.select("path").distinct().collect()]
-    return paths.sparkSession.read.format("binaryFile").load(found).select("path", "modificationTime", "content")
+    files = paths.sparkSession.read.format("binaryFile").load(found)
+    starts = F.explode(F.sequence(F.lit(1), F.length("content"), F.lit(PART_BYTES)))
+    return (files.select("path", "modificationTime", "content", starts.alias("start"))
+            .select("path", "modificationTime", F.substring("content", F.col("start"), F.lit(PART_BYTES)).alias("part")))
+
+
+def _archives(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.Timestamp, IO[bytes]]]:
+    """Path, modification time and contents of each archive, put together from its parts."""
+    parts = (row for frame in frames for row in zip(frame["path"], frame["modificationTime"], frame["part"]))
+    for (path, landed), own in itertools.groupby(parts, lambda row: row[:2]):
+        with tempfile.TemporaryFile() as content:
+            content.writelines(part for _, _, part in own)
+            yield path, landed, content
 
 
 def _list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for path, content in zip(frame["path"], frame["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    rows = [(path, m.filename, m.file_size, True) for m in archive.infolist()] or [(path, None, None, True)]
-            except DAMAGE:
-                rows = [(path, None, None, False)]
-            yield pd.DataFrame(rows, columns=["archive_name", "member_name", "member_bytes", "archive_ok"])
+    for path, _, content in _archives(frames):
+        try:
+            with zipfile.ZipFile(content) as archive:
+                rows = [(path, m.filename, m.file_size, True) for m in archive.infolist()] or [(path, None, None, True)]
+        except DAMAGE:
+            rows = [(path, None, None, False)]
+        yield pd.DataFrame(rows, columns=["archive_name", "member_name", "member_bytes", "archive_ok"])
 
 
 def archive_status(paths: DataFrame) -> DataFrame:
@@ -89,18 +105,17 @@ def _member_reader(chosen: dict[str, tuple[str, str]], encoding: str) -> Callabl
     """A step that turns archives into the lines of their chosen members."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for path, landed, content in zip(frame["path"], frame["modificationTime"], frame["content"]):
-                period, member = chosen[path]
-                of_lines = lambda numbers, lines: pd.DataFrame({
-                    "source_file": f"{path}!{member}", "period": period, "line_no": pd.array(numbers, "Int64"), "line": lines, "landed_at": landed})
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
-                        numbered = enumerate(io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n"), 1)
-                        while part := list(itertools.islice(numbered, BATCH_LINES)):
-                            yield of_lines([n for n, _ in part], [line.removesuffix("\n") for _, line in part])
-                except DAMAGE:
-                    yield of_lines([None], [None])
+        for path, landed, content in _archives(frames):
+            period, member = chosen[path]
+            of_lines = lambda numbers, lines: pd.DataFrame({
+                "source_file": f"{path}!{member}", "period": period, "line_no": pd.array(numbers, "Int64"), "line": lines, "landed_at": landed})
+            try:
+                with zipfile.ZipFile(content) as archive, archive.open(member) as raw:
+                    numbered = enumerate(io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n"), 1)
+                    while part := list(itertools.islice(numbered, BATCH_LINES)):
+                        yield of_lines([n for n, _ in part], [line.removesuffix("\n") for _, line in part])
+            except DAMAGE:
+                yield of_lines([None], [None])
 
     return read
 
@@ -120,9 +135,8 @@ def read_members(spark: SparkSession, reports: list[Row], encoding: str = "latin
 def read_archive_reports(paths: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Landed report lines straight from monthly ZIP archives.
 
-    ``paths`` has one ``path`` column of archives named ``YYYYMM.zip``. An archive is unpacked by
-    one task, which holds its compressed bytes (2 GB at most) and batches of 50,000 lines,
-    never a whole report. Every line carries the archive's period, whatever its member is
+    ``paths`` has one ``path`` column of archives named ``YYYYMM.zip``, of 2 GB at most. An archive is unpacked by
+    one task, whose Python worker holds batches of 50,000 lines, never a whole archive or report. Every line carries the archive's period, whatever its member is
     called. Archives without a report yield no lines; ``archive_status`` says why.
     """
     return read_members(paths.sparkSession, archive_status(paths).where("status = 'report'").collect(), encoding)
